@@ -36,3 +36,13 @@ def to_double(name: str, dtype) -> Column:
     if isinstance(dtype, NumericType):
         return nan_to_null(name)
     return parse_number(F.col(name).cast("string"))
+
+
+def round_half_away(c: str | Column, places: int) -> Column:
+    """Round half away from zero on the decimal value (a ``decimal(38,12)`` view of the double).
+
+    Rounding the binary double directly would send 3.375, stored as
+    3.37499999..., down; going through a fixed-scale decimal keeps the
+    decimal meaning of measures that were written with few places.
+    """
+    return F.round(_col(c).try_cast("decimal(38,12)"), places)

@@ -51,3 +51,13 @@ def clean_name(c: str | Column) -> Column:
 def clean_code(c: str | Column) -> Column:
     """Like :func:`clean_name` and upper-cased: airport codes."""
     return F.upper(clean_name(c))
+
+
+def clean_plain_code(c: str | Column) -> Column:
+    """Outer white space stripped, upper-cased, empty to NULL; null markers are kept as text.
+
+    Used for station and airport-listing codes, whose feeds spell missing
+    values only as NULL or blank.
+    """
+    s = strip_ws(c)
+    return F.upper(F.when(s != "", s))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.functions import (
-    clean_code, clean_name, date_key, empty_to_null, flag_from_number, flag_from_text,
+    clean_code, clean_name, clean_plain_code, date_key, empty_to_null, flag_from_number, flag_from_text,
     null_if_token, parse_day_of_timestamp_text, parse_iso_date, parse_number,
     reads_as_number, to_double,
 )
@@ -143,7 +143,7 @@ def clean_airports(raw: DataFrame, order_col: str = "feed_line") -> DataFrame:
         if c not in mapped.columns:
             mapped = mapped.withColumn(c, F.lit(None).cast("string"))
     staged = mapped.select(
-        clean_code(F.col("airport_id").cast("string")).alias("airport_id"),
+        clean_plain_code(F.col("airport_id").cast("string")).alias("airport_id"),
         *[empty_to_null(F.col(c).cast("string")).alias(c) for c in ("name", "city", "state", "country")],
         to_double("latitude", mapped.schema["latitude"].dataType).alias("latitude"),
         to_double("longitude", mapped.schema["longitude"].dataType).alias("longitude"),
@@ -158,7 +158,7 @@ def clean_airports(raw: DataFrame, order_col: str = "feed_line") -> DataFrame:
 def parse_weather(raw: DataFrame) -> DataFrame:
     """Weather readings with mapped names, clean keys and numeric measures (NaN as NULL)."""
     mapped, _ = map_columns(raw, WEATHER_ALIASES, required=["airport_id", "date"], source="weather feed")
-    cols = [clean_code(F.col("airport_id").cast("string")).alias("airport_id")]
+    cols = [clean_plain_code(F.col("airport_id").cast("string")).alias("airport_id")]
     date_type = mapped.schema["date"].dataType
     if isinstance(date_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         cols.append(F.to_date("date").alias("date"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions import date_key
+from tarmac.functions import date_key, round_half_away
 from tarmac.operators.numbering import DEFAULT_BUCKETS, hash_bucket, number_rows
 
 DIM_DATE_COLUMNS = ("date_id", "full_date", "year", "month", "day", "day_of_week", "day_name",
@@ -65,7 +65,7 @@ def dim_date(flights: DataFrame, date_col: str = "FlightDate") -> DataFrame:
 def dim_airport_values(airports: DataFrame) -> DataFrame:
     """Staged airports with coordinates rounded half away from zero to six places (not yet cast)."""
     return airports.select("airport_id", "name", "city", "state", "country",
-                           F.round("latitude", 6).alias("latitude"), F.round("longitude", 6).alias("longitude"))
+                           round_half_away("latitude", 6).alias("latitude"), round_half_away("longitude", 6).alias("longitude"))
 
 
 def dim_airport(airports: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def dim_weather_values(weather_with_id: DataFrame) -> DataFrame:
     return weather_with_id.select(
         F.col("weather_id").cast("long").alias("weather_id"), "airport_id",
         date_key("date").alias("date_id"),
-        *[F.round(c, 2).alias(c) for c in DIM_WEATHER_TYPES])
+        *[round_half_away(c, 2).alias(c) for c in DIM_WEATHER_TYPES])
 
 
 def dim_weather(weather_with_id: DataFrame) -> DataFrame:
@@ -110,12 +110,12 @@ def fact_values(enriched_keyed: DataFrame) -> DataFrame:
         F.col("weather_id").cast("long").alias("weather_id"),
         F.col("Tail_Number").alias("tail_number"),
         F.col("DepTime_label").alias("dep_time_label"),
-        F.round("Dep_Delay", 2).alias("dep_delay_min"),
-        F.round("Arr_Delay", 2).alias("arr_delay_min"),
+        round_half_away("Dep_Delay", 2).alias("dep_delay_min"),
+        round_half_away("Arr_Delay", 2).alias("arr_delay_min"),
         F.coalesce(F.col("is_cancelled"), F.lit(False)).alias("cancelled"),
         F.coalesce(F.col("is_diverted"), F.lit(False)).alias("diverted"),
         F.coalesce(F.col("is_delayed_15"), F.lit(False)).alias("is_delayed_15"),
-        *[F.round(src, 2).alias(dst) for dst, src in FACT_DELAY_SOURCES.items() if dst not in
+        *[round_half_away(src, 2).alias(dst) for dst, src in FACT_DELAY_SOURCES.items() if dst not in
           ("dep_delay_min", "arr_delay_min")],
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions import clean_code, clean_name, parse_day_of_timestamp_text, parse_iso_date, parse_number
+from tarmac.functions import round_half_away, clean_code, clean_name, clean_plain_code, parse_day_of_timestamp_text, parse_iso_date, parse_number
 from tarmac.operators import quality as Q
 from tarmac.operators import staging, warehouse
 from tarmac.operators.columns import AIRPORT_ALIASES, WEATHER_ALIASES, find_alias
@@ -127,7 +127,7 @@ def type_bounds(p: FlightWarehouse) -> DataFrame:
     """Values of the warehouse tables, before casting, that would not fit their declared types."""
     values = {
         "dim_airport": warehouse.dim_airport_values(p.airports),
-        "dim_weather": p.weather.select("airport_id", *[F.round(c, 2).alias(c) for c in ("tavg", "prcp", "wspd")]),
+        "dim_weather": p.weather.select("airport_id", *[round_half_away(c, 2).alias(c) for c in ("tavg", "prcp", "wspd")]),
         "dim_airline": warehouse.dim_airline(p.flights),
         "fact_flights": p.fact_values,
     }
@@ -153,7 +153,7 @@ def unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
 def check_unique(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Duplicate keys in the warehouse and in the raw keys the cleaning deduplicates."""
     p = FlightWarehouse(spark, feeds_dir)
-    codes = p.airport_feed.select(clean_code(F.col("IATA_CODE").cast("string")).alias("IATA_CODE")) \
+    codes = p.airport_feed.select(clean_plain_code(F.col("IATA_CODE").cast("string")).alias("IATA_CODE")) \
         .where(F.col("IATA_CODE").isNotNull())
     canc = p.cancel_feed.select(
         parse_iso_date(F.col("FlightDate").cast("string")).alias("FlightDate"),
