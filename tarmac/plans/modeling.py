@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import model as M
 from tarmac.plans.pipeline import FlightWarehouse
 from tarmac.sources.feeds import read_feed
-from tarmac.sources.workdir import shared_dir
+from tarmac.sources.workdir import materialize, shared_dir
 
 DEFAULT_LIMIT = 200_000
 
@@ -58,7 +58,7 @@ def split_rows(spark: SparkSession, feeds_dir: str, test_size: float = 0.2, seed
                limit: int | None = None) -> DataFrame:
     """Model rows with their split, materialised once (reliable checkpoint) for the fit and evaluation."""
     rows = M.stratified_split(prepare_features(spark, feeds_dir, limit), test_size, seed)
-    return rows.checkpoint(eager=True)
+    return materialize(rows)
 
 
 def stratified_split(spark: SparkSession, feeds_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import quality
 from tarmac.plans.pipeline import FlightWarehouse
 from tarmac.sources.sinks import replace_table
-from tarmac.sources.workdir import shared_dir
+from tarmac.sources.workdir import materialize, shared_dir
 
 WAREHOUSE_TABLES = ("dim_date", "dim_airport", "dim_airline", "dim_weather", "fact_flights")
 
@@ -68,7 +68,7 @@ def build_checked_tables(p: FlightWarehouse) -> dict[str, DataFrame]:
     """
     _refuse_on(quality.type_bounds(p))
     tables = p.tables()
-    tables["fact_flights"] = tables["fact_flights"].checkpoint(eager=True)
+    tables["fact_flights"] = materialize(tables["fact_flights"])
     _refuse_on(quality.warehouse_violations(tables))
     return tables
 

@@ -10,21 +10,38 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    A single-machine ``local`` session without one gets a fresh folder of its
+    own; on a cluster a missing setting is an error, because a machine-local
+    folder would not survive the loss of that machine.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="tarmac-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage (reliable checkpoint)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_dir(spark: SparkSession, kind: str, key: str) -> str:
     """Stable folder for ``kind`` state belonging to ``key`` (for example the feeds folder)."""
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
