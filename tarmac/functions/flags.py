@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarmac.functions.numbers import DECIMAL_PATTERN
+from tarmac.functions.numbers import looks_decimal
 from tarmac.functions.text import strip_ws
 
 # Words read as "true" when a flag column holds no numbers (compared lower-cased).
@@ -18,13 +18,14 @@ def _col(c: str | Column) -> Column:
 
 def reads_as_number(c: str | Column) -> Column:
     """True when the stripped text is a decimal number."""
-    return F.coalesce(strip_ws(_col(c).cast("string")).rlike(DECIMAL_PATTERN), F.lit(False))
+    s = strip_ws(_col(c).cast("string"))
+    return F.coalesce(looks_decimal(s) & s.try_cast("double").isNotNull(), F.lit(False))
 
 
 def flag_from_number(c: str | Column) -> Column:
     """Numeric flag mode: true where the value reads as a non-zero number; NULL, words and zero are false."""
     s = strip_ws(_col(c).cast("string"))
-    num = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    num = F.when(looks_decimal(s), s.try_cast("double"))
     return F.coalesce(num != 0, F.lit(False))
 
 

@@ -17,10 +17,25 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters decimal text may contain; anything else (letters of NaN, Infinity,
+# 1d, hex floats, inner spaces) rules a value out before the cast.
+DECIMAL_CHARS = "0123456789+-.eE"
+
+
+def looks_decimal(s: Column) -> Column:
+    """True when the (stripped) text consists only of digits, signs, points and exponent marks."""
+    return (F.length(s) > 0) & (F.length(F.translate(s, DECIMAL_CHARS, "")) == 0)
+
+
 def parse_number(c: str | Column) -> Column:
-    """Double from text that reads as a decimal number after stripping, else NULL."""
+    """Double from text that reads as a decimal number after stripping, else NULL.
+
+    The character guard plus ``try_cast`` accepts exactly the texts that
+    match :data:`DECIMAL_PATTERN` (malformed arrangements such as ``1-2`` fail
+    the cast), without a regex per value.
+    """
     s = strip_ws(_col(c))
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
+    return F.when(looks_decimal(s), s.try_cast("double"))
 
 
 def nan_to_null(c: str | Column) -> Column:

@@ -37,9 +37,18 @@ def empty_to_null(c: str | Column) -> Column:
     return F.when(c != "", c)
 
 
+# The same white space as one string of characters, for the native two-sided trim.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+                    "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    A native trim over an explicit character set: same result as the
+    :data:`STRIP_PATTERN` regex, several times cheaper per value.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_name(c: str | Column) -> Column:

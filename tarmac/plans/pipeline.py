@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import marts, staging, warehouse
 from tarmac.operators.numbering import DEFAULT_BUCKETS
-from tarmac.sources.feeds import read_feed
+from tarmac.sources.feeds import read_feed, spread_small_scan
 
 
 class FlightWarehouse:
@@ -37,8 +37,9 @@ class FlightWarehouse:
     # ------------------------------------------------------------------ raw feeds
     @cached_property
     def flight_feed(self) -> DataFrame:
-        """The flight feed as stored (conformed later by the cleaning step)."""
-        return read_feed(self.spark, self.feeds_dir, "flight_feed", staging.FLIGHT_KEYS, keep_source_columns=True)
+        """The flight feed as stored (conformed later by the cleaning step), spread over the cores."""
+        return spread_small_scan(
+            read_feed(self.spark, self.feeds_dir, "flight_feed", staging.FLIGHT_KEYS, keep_source_columns=True))
 
     @cached_property
     def cancel_feed(self) -> DataFrame:

@@ -113,6 +113,22 @@ def conform(df: DataFrame, schema: T.StructType, required: Iterable[str] = (), s
     return df.select(*cols)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster's parallelism.
+
+    A feed stored as one large Parquet row group (or one unsplittable file)
+    is read by a single task, which would then parse every row alone.  A
+    round-robin repartition to the default parallelism lets the per-row
+    parsing use all cores.  Scans that already have enough partitions (any
+    large, well-written input) are returned unchanged, so no shuffle is added
+    at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_feed(spark: SparkSession, feeds_dir: str, name: str, required: Iterable[str] = (),
               schema: T.StructType | None = None, keep_source_columns: bool = False) -> DataFrame:
     """Read feed ``name`` from ``feeds_dir``.
