@@ -78,20 +78,22 @@ def delay_overview(fact: DataFrame, dim_date: DataFrame, start: DateLike = None,
 def delay_histogram(overview: DataFrame, bins: int = 40, value_col: str = "avg_dep_delay") -> DataFrame:
     """Equal-width histogram of the daily average delays.
 
-    Minimum, maximum and count are scalar subqueries; the bin table is a
-    ``range`` of ``bins`` rows left-joined to the per-bin counts, so empty bins
-    report 0.  With a single distinct value there is one bin; without values, none.
+    Minimum, maximum and count are one scalar subquery (a struct), attached
+    once as a column; the bin table is a ``range`` of ``bins`` rows
+    left-joined to the per-bin counts, so empty bins report 0.  With a single
+    distinct value there is one bin; without values, none.
     """
     spark = overview.sparkSession
     vals = overview.where(F.col(value_col).isNotNull()).select(F.col(value_col).cast("double").alias("v"))
-    lo = vals.select(F.min("v")).scalar()
-    hi = vals.select(F.max("v")).scalar()
-    n = vals.select(F.count(F.lit(1))).scalar()
+    stats = vals.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"),
+                                 F.count(F.lit(1)).alias("n")).alias("s")).scalar()
+    lo, hi, n = F.col("_s.lo"), F.col("_s.hi"), F.col("_s.n")
     width = (hi - lo) / F.lit(float(bins))
     spread = hi > lo
     bin_of = F.when(spread, F.least(F.floor((F.col("v") - lo) / width) + 1, F.lit(bins))).otherwise(F.lit(1))
-    counts = vals.groupBy(bin_of.cast("int").alias("_bin")).agg(F.count(F.lit(1)).alias("num_days"))
-    table = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    counts = vals.withColumn("_s", stats).groupBy(bin_of.cast("int").alias("_bin")) \
+        .agg(F.count(F.lit(1)).alias("num_days"))
+    table = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), stats.alias("_s"))
              .where((n > 0) & (spread | (F.col("bin") == 1))))
     out = table.join(F.broadcast(counts), table["bin"] == counts["_bin"], "left")
     return out.select(

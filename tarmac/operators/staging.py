@@ -219,13 +219,15 @@ def decode_flags(kept: DataFrame) -> DataFrame:
 
     The reading mode is decided per column over all kept rows: when any value
     reads as a number the column is numeric (non-zero is true), otherwise it
-    is text (1, y, yes, true, t).  The mode is one scalar aggregate, evaluated
-    by Spark as a scalar subquery, so nothing is collected by hand.
+    is text (1, y, yes, true, t).  Both modes come from one scalar aggregate,
+    evaluated by Spark as a scalar subquery, so nothing is collected by hand.
     """
+    modes = kept.select(F.struct(
+        *[F.coalesce(F.bool_or(reads_as_number(src)), F.lit(False)).alias(src) for src in ("Cancelled", "Diverted")]
+    )).scalar()
     out = {}
     for src, target in (("Cancelled", "is_cancelled"), ("Diverted", "is_diverted")):
-        numeric_mode = kept.select(F.coalesce(F.bool_or(reads_as_number(src)), F.lit(False))).scalar()
-        out[target] = F.when(numeric_mode, flag_from_number(src)).otherwise(flag_from_text(src))
+        out[target] = F.when(modes[src], flag_from_number(src)).otherwise(flag_from_text(src))
     return kept.select(*CANCEL_KEYS, *[v.alias(k) for k, v in out.items()])
 
 

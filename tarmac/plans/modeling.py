@@ -31,10 +31,21 @@ def model_dir(spark: SparkSession, feeds_dir: str) -> str:
     return shared_dir(spark, "delay_model", key)
 
 
+def model_fact(p: FlightWarehouse) -> DataFrame:
+    """The fact table, materialised once for the model jobs.
+
+    Its surrogate keys read the cleaned flights twice, and the model steps
+    join the result with itself again (congestion, split ranks and quotas);
+    a checkpoint keeps those plans small instead of nesting the whole
+    pipeline several times over.
+    """
+    return materialize(p.fact_flights)
+
+
 def training_table(spark: SparkSession, feeds_dir: str, limit: int | None = None) -> DataFrame:
     """Fact flights with weather and calendar attributes (13 columns)."""
     p = FlightWarehouse(spark, feeds_dir)
-    return M.limit_rows(M.training_table(p.fact_flights, p.dim_weather, p.dim_date), limit)
+    return M.limit_rows(M.training_table(model_fact(p), p.dim_weather, p.dim_date), limit)
 
 
 def limit_training_rows(spark: SparkSession, feeds_dir: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -56,14 +67,21 @@ def prepare_features(spark: SparkSession, feeds_dir: str, limit: int | None = No
 
 def split_rows(spark: SparkSession, feeds_dir: str, test_size: float = 0.2, seed: int = 42,
                limit: int | None = None) -> DataFrame:
-    """Model rows with their split, materialised once (reliable checkpoint) for the fit and evaluation."""
-    rows = M.stratified_split(prepare_features(spark, feeds_dir, limit), test_size, seed)
-    return materialize(rows)
+    """Model rows with their split, for the fit and the evaluation.
+
+    Three materialisations bound the plan: the fact (its surrogate keys need
+    two passes over the cleaned flights), the model rows (read three times by
+    the split: ranking and two quota subqueries), and the split rows (read by
+    every fit and scoring step).  Each is a reliable checkpoint in the shared
+    checkpoint folder.
+    """
+    features = materialize(prepare_features(spark, feeds_dir, limit))
+    return materialize(M.stratified_split(features, test_size, seed))
 
 
 def stratified_split(spark: SparkSession, feeds_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Row counts per split and label."""
-    rows = M.stratified_split(prepare_features(spark, feeds_dir), test_size, seed)
+    rows = M.stratified_split(materialize(prepare_features(spark, feeds_dir)), test_size, seed)
     return M.split_counts(rows).select("split", M.LABEL, "rows")
 
 

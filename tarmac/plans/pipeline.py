@@ -138,3 +138,12 @@ class FlightWarehouse:
         """The five warehouse tables."""
         return {"dim_date": self.dim_date, "dim_airport": self.dim_airport, "dim_airline": self.dim_airline,
                 "dim_weather": self.dim_weather, "fact_flights": self.fact_flights}
+
+
+def warehouse_source(spark: SparkSession, feeds_dir: str, warehouse_dir: str | None = None):
+    """The tables a report reads: the stored warehouse when ``warehouse_dir`` is given, else built from the feeds."""
+    if warehouse_dir:
+        from tarmac.plans.stored import StoredWarehouse
+
+        return StoredWarehouse(spark, warehouse_dir)
+    return FlightWarehouse(spark, feeds_dir)

@@ -10,6 +10,7 @@ from tarmac.operators import quality as Q
 from tarmac.operators import staging, warehouse
 from tarmac.operators.columns import AIRPORT_ALIASES, WEATHER_ALIASES, find_alias
 from tarmac.plans.pipeline import FlightWarehouse
+from tarmac.sources.workdir import materialize
 
 STAGED_FLIGHT_REQUIRED = ("FlightDate", "Dep_Airport", "Arr_Airport", "Airline", "Dep_Delay", "Arr_Delay",
                           "DepTime_label")
@@ -90,7 +91,7 @@ def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
             "station": clean_code(_text("station")).isNull(),
             "time": parse_day_of_timestamp_text(_text("time")).isNull()}),
         Q.null_counts(p.airport_feed, "airport_feed", {"IATA_CODE": clean_code(_text("IATA_CODE")).isNull()}),
-        Q.null_counts(p.fact_flights, "fact_flights", {c: F.col(c).isNull() for c in FACT_NOT_NULL}),
+        Q.null_counts(materialize(p.fact_flights), "fact_flights", {c: F.col(c).isNull() for c in FACT_NOT_NULL}),
     ]
     return Q.union_all(parts)
 
@@ -145,6 +146,17 @@ def check_type_bounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return type_bounds(FlightWarehouse(spark, feeds_dir))
 
 
+def checked_tables(p: FlightWarehouse) -> dict[str, DataFrame]:
+    """The five warehouse tables as built, the fact materialised once.
+
+    Key and reference checks read the fact several times; a reliable
+    checkpoint keeps each check's plan from nesting the pipeline again.
+    """
+    tables = p.tables()
+    tables["fact_flights"] = materialize(tables["fact_flights"])
+    return tables
+
+
 def unique_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicate key values in the warehouse tables."""
     return Q.union_all([Q.duplicate_keys(tables[t], t, keys) for t, keys in WAREHOUSE_KEYS])
@@ -160,7 +172,7 @@ def check_unique(spark: SparkSession, feeds_dir: str) -> DataFrame:
         clean_name(F.col("Airline").cast("string")).alias("Airline"),
         clean_code(F.col("Dep_Airport").cast("string")).alias("Dep_Airport"),
         clean_name(F.col("Tail_Number").cast("string")).alias("Tail_Number")).na.drop()
-    return Q.union_all([unique_keys(p.tables()),
+    return Q.union_all([unique_keys(checked_tables(p)),
                         Q.duplicate_keys(codes, "airport_feed", ["IATA_CODE"]),
                         Q.duplicate_keys(canc, "cancel_feed", list(staging.CANCEL_KEYS))])
 
@@ -172,7 +184,7 @@ def foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Star-schema references that do not resolve."""
-    return foreign_keys(FlightWarehouse(spark, feeds_dir).tables())
+    return foreign_keys(checked_tables(FlightWarehouse(spark, feeds_dir)))
 
 
 def not_null_rules(tables: dict[str, DataFrame]) -> DataFrame:

@@ -9,94 +9,94 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import reports as R
-from tarmac.plans.pipeline import FlightWarehouse
+from tarmac.plans.pipeline import warehouse_source
 
 
 def delay_overview(spark: SparkSession, feeds_dir: str, start=None, end=None, airport=None,
-                   airline=None) -> DataFrame:
+                   airline=None, warehouse_dir: str | None = None) -> DataFrame:
     """Daily punctuality report."""
-    p = FlightWarehouse(spark, feeds_dir)
+    p = warehouse_source(spark, feeds_dir, warehouse_dir)
     return R.delay_overview(p.fact_rows, p.dim_date, start, end, airport, airline)
 
 
 def delay_histogram(spark: SparkSession, feeds_dir: str, start=None, end=None, airport=None,
-                    airline=None, bins: int = 40) -> DataFrame:
+                    airline=None, bins: int = 40, warehouse_dir: str | None = None) -> DataFrame:
     """Histogram of the daily average delays."""
-    return R.delay_histogram(delay_overview(spark, feeds_dir, start, end, airport, airline), bins)
+    return R.delay_histogram(delay_overview(spark, feeds_dir, start, end, airport, airline, warehouse_dir=warehouse_dir), bins)
 
 
 def weather_impact(spark: SparkSession, feeds_dir: str, start=None, end=None, airport=None,
-                   threshold: float = 15.0) -> DataFrame:
+                   threshold: float = 15.0, warehouse_dir: str | None = None) -> DataFrame:
     """Daily delay level and weather for days with enough flights."""
-    p = FlightWarehouse(spark, feeds_dir)
+    p = warehouse_source(spark, feeds_dir, warehouse_dir)
     return R.weather_impact(p.fact_rows, p.dim_date, p.dim_weather, start, end, airport, threshold)
 
 
 def weather_correlation(spark: SparkSession, feeds_dir: str, start=None, end=None, airport=None,
-                        threshold: float = 15.0) -> DataFrame:
+                        threshold: float = 15.0, warehouse_dir: str | None = None) -> DataFrame:
     """Pearson matrix over the weather-impact days."""
-    return R.weather_correlation(weather_impact(spark, feeds_dir, start, end, airport, threshold))
+    return R.weather_correlation(weather_impact(spark, feeds_dir, start, end, airport, threshold, warehouse_dir=warehouse_dir))
 
 
 def weather_impact_by_airport(spark: SparkSession, feeds_dir: str, start=None, end=None,
-                              threshold: float = 15.0) -> DataFrame:
+                              threshold: float = 15.0, warehouse_dir: str | None = None) -> DataFrame:
     """Weather impact per departure airport and day."""
-    p = FlightWarehouse(spark, feeds_dir)
+    p = warehouse_source(spark, feeds_dir, warehouse_dir)
     return R.weather_impact_by_airport(p.fact_rows, p.dim_date, p.dim_weather, start, end, threshold)
 
 
 def weather_correlation_by_airport(spark: SparkSession, feeds_dir: str, start=None, end=None,
-                                   threshold: float = 15.0) -> DataFrame:
+                                   threshold: float = 15.0, warehouse_dir: str | None = None) -> DataFrame:
     """Correlation matrix per departure airport."""
-    return R.weather_correlation_by_airport(weather_impact_by_airport(spark, feeds_dir, start, end, threshold))
+    return R.weather_correlation_by_airport(weather_impact_by_airport(spark, feeds_dir, start, end, threshold, warehouse_dir=warehouse_dir))
 
 
-def disruption_by_airport(spark: SparkSession, feeds_dir: str, start=None, end=None, airline=None) -> DataFrame:
+def disruption_by_airport(spark: SparkSession, feeds_dir: str, start=None, end=None, airline=None, warehouse_dir: str | None = None) -> DataFrame:
     """Cancellation and diversion rates per departure airport."""
-    p = FlightWarehouse(spark, feeds_dir)
+    p = warehouse_source(spark, feeds_dir, warehouse_dir)
     return R.disruption_by_airport(p.fact_rows, p.dim_date, start, end, airline)
 
 
-def disruption_by_airline(spark: SparkSession, feeds_dir: str, start=None, end=None, airport=None) -> DataFrame:
+def disruption_by_airline(spark: SparkSession, feeds_dir: str, start=None, end=None, airport=None, warehouse_dir: str | None = None) -> DataFrame:
     """Cancellation and diversion rates per airline."""
-    p = FlightWarehouse(spark, feeds_dir)
+    p = warehouse_source(spark, feeds_dir, warehouse_dir)
     return R.disruption_by_airline(p.fact_rows, p.dim_date, start, end, airport)
 
 
 def disruption_rates_long(spark: SparkSession, feeds_dir: str, start=None, end=None, airport=None,
-                          airline=None) -> DataFrame:
+                          airline=None, warehouse_dir: str | None = None) -> DataFrame:
     """Both disruption reports in long form."""
-    p = FlightWarehouse(spark, feeds_dir)
+    p = warehouse_source(spark, feeds_dir, warehouse_dir)
     return R.disruption_rates_long(R.disruption_by_airport(p.fact_rows, p.dim_date, start, end, airline),
                                    R.disruption_by_airline(p.fact_rows, p.dim_date, start, end, airport))
 
 
-def airline_performance(spark: SparkSession, feeds_dir: str, start=None, end=None) -> DataFrame:
+def airline_performance(spark: SparkSession, feeds_dir: str, start=None, end=None, warehouse_dir: str | None = None) -> DataFrame:
     """Per-airline punctuality and cancellation summary."""
-    p = FlightWarehouse(spark, feeds_dir)
+    p = warehouse_source(spark, feeds_dir, warehouse_dir)
     return R.airline_performance(p.fact_rows, p.dim_date, p.dim_airline, start, end)
 
 
-def airline_ranking(spark: SparkSession, feeds_dir: str, start=None, end=None, sort_by: str = "dep_delay") -> DataFrame:
+def airline_ranking(spark: SparkSession, feeds_dir: str, start=None, end=None, sort_by: str = "dep_delay", warehouse_dir: str | None = None) -> DataFrame:
     """Airlines ranked worst first by a metric."""
-    return R.airline_ranking(airline_performance(spark, feeds_dir, start, end), sort_by)
+    return R.airline_ranking(airline_performance(spark, feeds_dir, start, end, warehouse_dir=warehouse_dir), sort_by)
 
 
-def date_bounds(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def date_bounds(spark: SparkSession, feeds_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """First and last warehouse day."""
-    return R.date_bounds(FlightWarehouse(spark, feeds_dir).dim_date)
+    return R.date_bounds(warehouse_source(spark, feeds_dir, warehouse_dir).dim_date)
 
 
-def airport_options(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def airport_options(spark: SparkSession, feeds_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Airport filter choices."""
-    return R.airport_options(FlightWarehouse(spark, feeds_dir).dim_airport)
+    return R.airport_options(warehouse_source(spark, feeds_dir, warehouse_dir).dim_airport)
 
 
-def airline_options(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def airline_options(spark: SparkSession, feeds_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Airline filter choices."""
-    return R.airline_options(FlightWarehouse(spark, feeds_dir).dim_airline)
+    return R.airline_options(warehouse_source(spark, feeds_dir, warehouse_dir).dim_airline)
 
 
-def departure_labels(spark: SparkSession, feeds_dir: str) -> DataFrame:
+def departure_labels(spark: SparkSession, feeds_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Distinct departure slot labels of the fact."""
-    return R.departure_labels(FlightWarehouse(spark, feeds_dir).fact_rows)
+    return R.departure_labels(warehouse_source(spark, feeds_dir, warehouse_dir).fact_rows)

@@ -74,9 +74,21 @@ def build_checked_tables(p: FlightWarehouse) -> dict[str, DataFrame]:
 
 
 def write_tables(tables: dict[str, DataFrame], warehouse_dir: str) -> None:
-    """Replace each table's content (overwrite commit per table)."""
+    """Replace each table's content (overwrite commit per table).
+
+    The fact is partitioned by its day key, so stored-warehouse reports prune
+    whole days; within a day, files are sorted by airport and airline so
+    Parquet statistics let equality filters skip row groups.
+    """
     for name in WAREHOUSE_TABLES:
-        replace_table(tables[name], os.path.join(warehouse_dir, name))
+        path = os.path.join(warehouse_dir, name)
+        if name == "fact_flights":
+            # rebalance: AQE splits a day that holds a large share of the flights into several writers.
+            fact = tables[name].hint("rebalance", "flight_date_id").sortWithinPartitions(
+                "flight_date_id", "dep_airport_id", "airline_id")
+            replace_table(fact, path, partition_by=["flight_date_id"])
+        else:
+            replace_table(tables[name], path)
 
 
 def stored_row_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
