@@ -385,3 +385,149 @@ SELECT split, is_delayed_15, rows FROM (
   UNION ALL SELECT 'train', true, p - vp FROM final
   UNION ALL SELECT 'train', false, n - p - vn FROM final) s
 WHERE rows > 0"""
+
+
+def _long(rows: list[tuple[str, str, str]], head: str = "table_name, column_name, violations") -> str:
+    """UNION ALL of (table, column, count expression over a source) rows."""
+    parts = [f"SELECT '{t}' AS {head.split(', ')[0]}, '{c}' AS {head.split(', ')[1]}, "
+             f"CAST({expr} AS BIGINT) AS {head.split(', ')[2]} FROM {src}" for t, c, expr, src in rows]
+    return "\nUNION ALL\n".join(parts)
+
+
+_CODE_BAD = "count_if({c} IS NULL OR NOT regexp_full_match({c}, '[A-Z]{{3}}'))"
+
+CHECK_CODE_FORMAT_SQL = _long([
+    ("ingest_flights", "Dep_Airport", _CODE_BAD.format(c="Dep_Airport"), f"({_STAGED_FLIGHTS}) s"),
+    ("ingest_flights", "Arr_Airport", _CODE_BAD.format(c="Arr_Airport"), f"({_STAGED_FLIGHTS}) s"),
+    ("ingest_airports", "airport_id", _CODE_BAD.format(c="airport_id"), f"({_STAGED_AIRPORTS}) a"),
+    ("ingest_weather", "airport_id", _CODE_BAD.format(c="airport_id"), f"({_STAGED_WEATHER}) w"),
+])
+
+CHECK_NON_NEGATIVE_SQL = _long(
+    [("flight_feed", c, f"count_if({_num(c)} < 0)", "flight_feed") for c in _DELAYS]
+    + [("ingest_flights", c, f"count_if({c} < 0)", f"({_STAGED_FLIGHTS}) s") for c in _DELAYS])
+
+_FACT_NOT_NULL_SOURCE = f"({_FACT_ROWS}) f"
+
+CHECK_NOT_NULL_SQL = _long([
+    ("flight_feed", "FlightDate", f"count_if({_date('FlightDate')} IS NULL)", "flight_feed"),
+    ("flight_feed", "Dep_Airport", f"count_if({_code('Dep_Airport')} IS NULL)", "flight_feed"),
+    ("flight_feed", "Airline", f"count_if({_name('Airline')} IS NULL)", "flight_feed"),
+    ("cancel_feed", "FlightDate", f"count_if({_date('FlightDate')} IS NULL)", "cancel_feed"),
+    ("cancel_feed", "Airline", f"count_if({_name('Airline')} IS NULL)", "cancel_feed"),
+    ("cancel_feed", "Dep_Airport", f"count_if({_code('Dep_Airport')} IS NULL)", "cancel_feed"),
+    ("cancel_feed", "Tail_Number", f"count_if({_name('Tail_Number')} IS NULL)", "cancel_feed"),
+    ("weather_feed", "station", f"count_if({_code('station')} IS NULL)", "weather_feed"),
+    ("weather_feed", "time", f"count_if({_day('time')} IS NULL)", "weather_feed"),
+    ("airport_feed", "IATA_CODE", f"count_if({_code('IATA_CODE')} IS NULL)", "airport_feed"),
+    # flight_id is a generated key and never NULL.
+    ("fact_flights", "flight_id", "count_if(false)", _FACT_NOT_NULL_SOURCE),
+    ("fact_flights", "flight_date_id", "count_if(flight_date_id IS NULL)", _FACT_NOT_NULL_SOURCE),
+    ("fact_flights", "dep_airport_id", "count_if(dep_airport_id IS NULL)", _FACT_NOT_NULL_SOURCE),
+    ("fact_flights", "airline_id", "count_if(airline_id IS NULL)", _FACT_NOT_NULL_SOURCE),
+    ("fact_flights", "cancelled", "count_if(cancelled IS NULL)", _FACT_NOT_NULL_SOURCE),
+    ("fact_flights", "diverted", "count_if(diverted IS NULL)", _FACT_NOT_NULL_SOURCE),
+    ("fact_flights", "is_delayed_15", "count_if(is_delayed_15 IS NULL)", _FACT_NOT_NULL_SOURCE),
+])
+
+_ENRICHED_SOURCE = f"({_ENRICHED_FLIGHTS}) e"
+_DIM_AIRLINE_SOURCE = f"(SELECT DISTINCT Airline AS airline_id FROM ({_STAGED_FLIGHTS}) s) a"
+
+
+def _over(c: str, limit: int) -> str:
+    return f"count_if(length({c}) > {limit})"
+
+
+def _big(c: str, places: int, limit: float) -> str:
+    return f"count_if(abs(round(CAST({c} AS DECIMAL(38,12)), {places})) >= {limit})"
+
+
+CHECK_TYPE_BOUNDS_SQL = _long(
+    [("dim_airport", "airport_id", _over("airport_id", 50), f"({_STAGED_AIRPORTS}) a"),
+     ("dim_airport", "latitude", _big("latitude", 6, 1000), f"({_STAGED_AIRPORTS}) a"),
+     ("dim_airport", "longitude", _big("longitude", 6, 1000), f"({_STAGED_AIRPORTS}) a"),
+     ("dim_weather", "airport_id", _over("airport_id", 50), f"({_STAGED_WEATHER}) w"),
+     ("dim_weather", "tavg", _big("tavg", 2, 1000), f"({_STAGED_WEATHER}) w"),
+     ("dim_weather", "prcp", _big("prcp", 2, 10000), f"({_STAGED_WEATHER}) w"),
+     ("dim_weather", "wspd", _big("wspd", 2, 1000), f"({_STAGED_WEATHER}) w"),
+     ("dim_airline", "airline_id", _over("airline_id", 50), _DIM_AIRLINE_SOURCE),
+     ("fact_flights", "dep_airport_id", _over("Dep_Airport", 50), _ENRICHED_SOURCE),
+     ("fact_flights", "arr_airport_id", _over("Arr_Airport", 50), _ENRICHED_SOURCE),
+     ("fact_flights", "airline_id", _over("Airline", 50), _ENRICHED_SOURCE),
+     ("fact_flights", "tail_number", _over("Tail_Number", 20), _ENRICHED_SOURCE),
+     ("fact_flights", "dep_time_label", _over("DepTime_label", 10), _ENRICHED_SOURCE)]
+    + [("fact_flights", dst, _big(src, 2, 10000), _ENRICHED_SOURCE) for dst, src in (
+        ("dep_delay_min", "Dep_Delay"), ("arr_delay_min", "Arr_Delay"), ("carrier_delay_min", "Delay_Carrier"),
+        ("weather_delay_min", "Delay_Weather"), ("nas_delay_min", "Delay_NAS"),
+        ("security_delay_min", "Delay_Security"), ("late_aircraft_delay_min", "Delay_LastAircraft"))])
+
+_AUDIT_PARSED = f"({_PARSED_FLIGHTS}) p"
+_AUDIT_CANCEL = (f"(SELECT {_date('FlightDate')} AS d, {_name('Airline')} AS a, {_code('Dep_Airport')} AS ap, "
+                 f"{_name('Tail_Number')} AS t FROM cancel_feed) c")
+_AUDIT_FLIGHTS_MISSING = "FlightDate IS NULL OR Dep_Airport IS NULL OR Airline IS NULL"
+_AUDIT_CANCEL_MISSING = "d IS NULL OR a IS NULL OR ap IS NULL OR t IS NULL"
+
+STAGE_AUDIT_SQL = _long([
+    ("ingest_flights", "rows_read", "count(*)", _AUDIT_PARSED),
+    ("ingest_flights", "dropped_missing_keys", f"count_if({_AUDIT_FLIGHTS_MISSING})", _AUDIT_PARSED),
+    ("ingest_flights", "duplicates_removed",
+     f"count_if(NOT ({_AUDIT_FLIGHTS_MISSING})) - (SELECT count(*) FROM ({_STAGED_FLIGHTS}) s)", _AUDIT_PARSED),
+    ("ingest_flights", "rows_written", "count(*)", f"({_STAGED_FLIGHTS}) s"),
+    ("ingest_cancelled", "rows_read", "count(*)", _AUDIT_CANCEL),
+    ("ingest_cancelled", "dropped_missing_keys", f"count_if({_AUDIT_CANCEL_MISSING})", _AUDIT_CANCEL),
+    ("ingest_cancelled", "duplicate_keys_removed",
+     f"count_if(NOT ({_AUDIT_CANCEL_MISSING})) - (SELECT count(*) FROM ({_KEPT_CANCELLATIONS}) k)", _AUDIT_CANCEL),
+    ("ingest_cancelled", "flights_matched",
+     "count(*)", f"({_STAGED_FLIGHTS}) s WHERE EXISTS (SELECT 1 FROM ({_KEPT_CANCELLATIONS}) k "
+                 "WHERE k.FlightDate = s.FlightDate AND k.Airline = s.Airline AND k.Dep_Airport = s.Dep_Airport "
+                 "AND k.Tail_Number = s.Tail_Number)"),
+    ("ingest_airports", "rows_read", "count(*)", "airport_feed"),
+    ("ingest_airports", "dropped_blank_codes", f"count_if({_plain_code('IATA_CODE')} IS NULL)", "airport_feed"),
+    ("ingest_airports", "duplicate_codes_removed",
+     f"count_if({_plain_code('IATA_CODE')} IS NOT NULL) - (SELECT count(*) FROM ({_STAGED_AIRPORTS}) a)",
+     "airport_feed"),
+    ("ingest_airports", "rows_written", "count(*)", f"({_STAGED_AIRPORTS}) a"),
+    ("ingest_weather", "rows_read", "count(*)", "weather_feed"),
+    ("ingest_weather", "dropped_missing_keys",
+     f"count_if({_plain_code('station')} IS NULL OR {_day('time')} IS NULL)", "weather_feed"),
+    ("ingest_weather", "rows_written", "count(*)", f"({_STAGED_WEATHER}) w"),
+    ("enrich_flights", "weather_matched", "count_if(weather_airport_id IS NOT NULL)", _ENRICHED_SOURCE),
+    ("enrich_flights", "airport_matched",
+     "count(*)", f"({_STAGED_FLIGHTS}) s WHERE Dep_Airport IN (SELECT airport_id FROM ({_STAGED_AIRPORTS}) a)"),
+], head="stage, metric, value")
+
+_NULL_PROTECTED = ("FlightDate", "Dep_Airport", "Arr_Airport", "Airline", "Dep_Delay", "Arr_Delay", "is_cancelled",
+                   "is_diverted", "date_id", "is_delayed_15")
+
+
+def _all_null(table: str, source: str, columns: tuple[str, ...], doubles: tuple[str, ...]) -> str:
+    cells = []
+    for c in columns:
+        if c in _NULL_PROTECTED:
+            continue
+        present = f"count_if({c} IS NOT NULL AND NOT isnan({c}))" if c in doubles else f"count({c})"
+        cells.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name FROM {source} "
+                     f"HAVING count(*) > 0 AND {present} = 0")
+    return "\nUNION ALL\n".join(cells)
+
+
+_STAGED_COLS = ("FlightDate", "Airline", "Tail_Number", "Dep_Airport", "Dep_CityName", "DepTime", "dep_hour",
+                "DepTime_label", "Dep_Delay", "Arr_Airport", "Arr_CityName", "Arr_Delay", "Flight_Duration",
+                "Delay_Carrier", "Delay_Weather", "Delay_NAS", "Delay_Security", "Delay_LastAircraft", "received_at")
+_STAGED_DOUBLES = ("Dep_Delay", "Arr_Delay", "Flight_Duration", "Delay_Carrier", "Delay_Weather", "Delay_NAS",
+                   "Delay_Security", "Delay_LastAircraft", "tavg", "prcp", "wspd", "tmin", "tmax", "snow",
+                   "latitude", "longitude", "dep_latitude", "dep_longitude")
+_ENRICHED_COLS = _STAGED_COLS + ("is_cancelled", "is_diverted", "date_id", "weather_airport_id", "tavg", "prcp",
+                                 "wspd", "tmin", "tmax", "snow", "dep_airport_name", "dep_city", "dep_state",
+                                 "dep_country", "dep_latitude", "dep_longitude", "is_delayed_15")
+
+CHECK_ALL_NULL_COLUMNS_SQL = "\nUNION ALL\n".join([
+    _all_null("ingest_flights", f"({_STAGED_FLIGHTS}) s", _STAGED_COLS, _STAGED_DOUBLES),
+    _all_null("ingest_cancelled", f"({_FLAGGED_FLIGHTS}) f", _STAGED_COLS + ("is_cancelled", "is_diverted"),
+              _STAGED_DOUBLES),
+    _all_null("ingest_airports", f"({_STAGED_AIRPORTS}) a",
+              ("airport_id", "name", "city", "state", "country", "latitude", "longitude"), _STAGED_DOUBLES),
+    _all_null("ingest_weather", f"({_STAGED_WEATHER}) w",
+              ("airport_id", "date", "tavg", "prcp", "wspd", "tmin", "tmax", "snow"), _STAGED_DOUBLES),
+    _all_null("enrich_flights", _ENRICHED_SOURCE, _ENRICHED_COLS, _STAGED_DOUBLES),
+])
