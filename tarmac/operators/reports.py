@@ -259,3 +259,35 @@ def departure_labels(fact: DataFrame) -> DataFrame:
     labels = fact.where(F.col("dep_time_label").isNotNull()).select("dep_time_label").distinct()
     w = Window.orderBy("dep_time_label")
     return labels.select(F.row_number().over(w).cast("int").alias("position"), "dep_time_label")
+
+
+CAUSE_COLUMNS = {
+    "carrier": "carrier_delay_min",
+    "weather": "weather_delay_min",
+    "nas": "nas_delay_min",
+    "security": "security_delay_min",
+    "late_aircraft": "late_aircraft_delay_min",
+}
+
+
+def delay_causes_by_airline(fact: DataFrame, dim_date: DataFrame, start: DateLike = None, end: DateLike = None,
+                            airport: str | None = None) -> DataFrame:
+    """Arrival-delay minutes by cause per airline, with each cause's share of the airline's cause minutes.
+
+    One row per (airline_id, cause): ``flights_with_cause`` counts flights
+    with a positive value for the cause, ``cause_minutes`` sums the minutes,
+    ``share`` divides them by the airline's minutes over all five causes
+    (NULL when the airline has none).  One grouped aggregation per airline,
+    then an in-row unpivot; no second pass over the fact.
+    """
+    rows = filter_slice(star(fact, dim_date), start, end, airport)
+    aggs = []
+    for cause, col in CAUSE_COLUMNS.items():
+        v = F.col(col).cast("double")
+        aggs += [F.count_if(v > 0).alias(f"n_{cause}"), F.coalesce(F.sum(v), F.lit(0.0)).alias(f"m_{cause}")]
+    per_airline = rows.groupBy("airline_id").agg(*aggs)
+    total = sum((F.col(f"m_{c}") for c in CAUSE_COLUMNS), F.lit(0.0))
+    cells = [F.struct(F.lit(c).alias("cause"), F.col(f"n_{c}").cast("long").alias("flights_with_cause"),
+                      F.col(f"m_{c}").alias("cause_minutes"),
+                      F.try_divide(F.col(f"m_{c}"), total).alias("share")) for c in CAUSE_COLUMNS]
+    return per_airline.select("airline_id", F.inline(F.array(*cells)))

@@ -156,7 +156,10 @@ _FACT_ROWS = f"""
 SELECT e.date_id AS flight_date_id, e.Dep_Airport AS dep_airport_id, e.Arr_Airport AS arr_airport_id,
        e.Airline AS airline_id, e.Tail_Number AS tail_number, e.DepTime_label AS dep_time_label,
        {_round('e.Dep_Delay', 2)} AS dep_delay_min, e.is_cancelled AS cancelled, e.is_diverted AS diverted,
-       e.is_delayed_15, e.weather_airport_id, {_round('e.tavg', 2)} AS w_tavg, {_round('e.prcp', 2)} AS w_prcp,
+       e.is_delayed_15, e.weather_airport_id,
+       {_round('e.Delay_Carrier', 2)} AS carrier_delay_min, {_round('e.Delay_Weather', 2)} AS weather_delay_min,
+       {_round('e.Delay_NAS', 2)} AS nas_delay_min, {_round('e.Delay_Security', 2)} AS security_delay_min,
+       {_round('e.Delay_LastAircraft', 2)} AS late_aircraft_delay_min, {_round('e.tavg', 2)} AS w_tavg, {_round('e.prcp', 2)} AS w_prcp,
        {_round('e.wspd', 2)} AS w_wspd
 FROM ({_ENRICHED_FLIGHTS}) e"""
 
@@ -531,3 +534,17 @@ CHECK_ALL_NULL_COLUMNS_SQL = "\nUNION ALL\n".join([
               ("airport_id", "date", "tavg", "prcp", "wspd", "tmin", "tmax", "snow"), _STAGED_DOUBLES),
     _all_null("enrich_flights", _ENRICHED_SOURCE, _ENRICHED_COLS, _STAGED_DOUBLES),
 ])
+
+
+_CAUSES = (("carrier", "carrier_delay_min"), ("weather", "weather_delay_min"), ("nas", "nas_delay_min"),
+           ("security", "security_delay_min"), ("late_aircraft", "late_aircraft_delay_min"))
+
+DELAY_CAUSES_BY_AIRLINE_SQL = f"""
+WITH per AS (
+  SELECT airline_id, {", ".join(f"count_if({c} > 0) AS n_{k}, coalesce(sum({c}), 0.0) AS m_{k}" for k, c in _CAUSES)}
+  FROM ({_STAR}) s GROUP BY airline_id)
+""" + "\nUNION ALL\n".join(
+    f"SELECT airline_id, '{k}' AS cause, CAST(n_{k} AS BIGINT) AS flights_with_cause, m_{k} AS cause_minutes, "
+    f"CASE WHEN ({' + '.join(f'm_{kk}' for kk, _ in _CAUSES)}) = 0 THEN NULL "
+    f"ELSE m_{k} / ({' + '.join(f'm_{kk}' for kk, _ in _CAUSES)}) END AS share FROM per"
+    for k, _ in _CAUSES)

@@ -100,3 +100,10 @@ def airline_options(spark: SparkSession, feeds_dir: str, warehouse_dir: str | No
 def departure_labels(spark: SparkSession, feeds_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Distinct departure slot labels of the fact."""
     return R.departure_labels(warehouse_source(spark, feeds_dir, warehouse_dir).fact_rows)
+
+
+def delay_causes_by_airline(spark: SparkSession, feeds_dir: str, start=None, end=None, airport=None,
+                            warehouse_dir: str | None = None) -> DataFrame:
+    """Arrival-delay minutes by cause per airline with their shares."""
+    p = warehouse_source(spark, feeds_dir, warehouse_dir)
+    return R.delay_causes_by_airline(p.fact_rows, p.dim_date, start, end, airport)

@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sources.sinks import read_table
+from tarmac.sources.sinks import table_exists
 
 
 class StoredWarehouse:
@@ -26,7 +26,11 @@ class StoredWarehouse:
         self.warehouse_dir = warehouse_dir
 
     def _table(self, name: str) -> DataFrame:
-        return read_table(self.spark, os.path.join(self.warehouse_dir, name))
+        from tarmac.plans.warehouse import read_stored
+
+        if not table_exists(self.spark, os.path.join(self.warehouse_dir, name)):
+            raise FileNotFoundError(f"no stored table {name} in {self.warehouse_dir}")
+        return read_stored(self.spark, self.warehouse_dir, name)
 
     @cached_property
     def dim_date(self) -> DataFrame:

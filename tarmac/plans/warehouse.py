@@ -14,6 +14,28 @@ from tarmac.sources.workdir import materialize, shared_dir
 
 WAREHOUSE_TABLES = ("dim_date", "dim_airport", "dim_airline", "dim_weather", "fact_flights")
 
+# Declared warehouse schemas (text lengths are checked separately: Spark strings are unbounded).
+WAREHOUSE_SCHEMAS = {
+    "dim_date": "date_id int, full_date date, year int, month int, day int, day_of_week int, day_name string, "
+                "week_of_year int, is_weekend boolean",
+    "dim_airport": "airport_id string, name string, city string, state string, country string, "
+                   "latitude decimal(9,6), longitude decimal(9,6)",
+    "dim_airline": "airline_id string, airline_name string",
+    "dim_weather": "weather_id bigint, airport_id string, date_id int, tavg decimal(5,2), prcp decimal(6,2), "
+                   "wspd decimal(5,2)",
+    "fact_flights": "flight_id bigint, flight_date_id int, dep_airport_id string, arr_airport_id string, "
+                    "airline_id string, weather_id bigint, tail_number string, dep_time_label string, "
+                    "dep_delay_min decimal(6,2), arr_delay_min decimal(6,2), cancelled boolean, diverted boolean, "
+                    "is_delayed_15 boolean, carrier_delay_min decimal(6,2), weather_delay_min decimal(6,2), "
+                    "nas_delay_min decimal(6,2), security_delay_min decimal(6,2), "
+                    "late_aircraft_delay_min decimal(6,2)",
+}
+
+
+def read_stored(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
+    """A stored warehouse table read with its declared schema (an empty table has no data files)."""
+    return spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(os.path.join(warehouse_dir, name))
+
 
 def dim_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Gap-free calendar over the flight days."""
@@ -93,7 +115,7 @@ def write_tables(tables: dict[str, DataFrame], warehouse_dir: str) -> None:
 
 def stored_row_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """(table_name, row_count) of the stored tables, counted from storage."""
-    parts = [spark.read.parquet(os.path.join(warehouse_dir, n)).select(
+    parts = [read_stored(spark, warehouse_dir, n).select(
         F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in WAREHOUSE_TABLES]
     out = parts[0]
     for part in parts[1:]:
@@ -120,3 +142,26 @@ def warehouse_reload(spark: SparkSession, feeds_dir: str, warehouse_dir: str | N
     warehouse_dir = warehouse_dir or default_warehouse_dir(spark, feeds_dir)
     load_warehouse(spark, feeds_dir, warehouse_dir).collect()
     return load_warehouse(spark, feeds_dir, warehouse_dir)
+
+
+def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
+    """The five warehouse tables with their declared columns and no rows."""
+    return {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+
+
+def create_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Replace the five tables with empty ones of the declared schemas; returns their row counts (all 0)."""
+    write_tables(empty_tables(spark), warehouse_dir)
+    return stored_row_counts(spark, warehouse_dir)
+
+
+def export_jdbc(spark: SparkSession, warehouse_dir: str, url: str, properties: dict[str, str],
+                mode: str = "overwrite", num_partitions: int = 8) -> None:
+    """Copy the stored tables to an external database through Spark's JDBC writer.
+
+    Each table is written by ``num_partitions`` parallel connections; the
+    database's driver must be on the classpath.
+    """
+    for name in WAREHOUSE_TABLES:
+        df = read_stored(spark, warehouse_dir, name)
+        df.repartition(num_partitions).write.jdbc(url, name, mode=mode, properties=properties)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -110,3 +111,26 @@ def test_reports_read_the_stored_warehouse(spark, small_dir):
     plan = reports.delay_overview(spark, small_dir, start="2023-03-01", end="2023-03-02",
                                   warehouse_dir=target)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower() or "PartitionFilters: [isnotnull(flight_date_id" in plan
+
+
+def test_staging_job_and_parameterised_sql(spark, small_dir):
+    from tarmac.plans import sql, staging as S
+
+    staged = tempfile.mkdtemp(prefix="staged-")
+    report = S.run_staging(spark, small_dir, staged)
+    assert report["ingest_flights"]["rows_written"] == S.ingest_flights(spark, small_dir).count()
+    assert report["flights_enriched_weather"]["rows_written"] == report["ingest_flights"]["rows_written"]
+    mart = spark.read.parquet(os.path.join(staged, "fact_delays_daily"))
+    assert mart.agg(F.sum("total_flights")).first()[0] == report["ingest_flights"]["rows_written"]
+    empty = tempfile.mkdtemp(prefix="warehouse-")
+    assert {r["row_count"] for r in warehouse.create_warehouse(spark, empty).collect()} == {0}
+    target = tempfile.mkdtemp(prefix="warehouse-")
+    warehouse.load_warehouse(spark, small_dir, target).collect()
+    sql.register_warehouse_views(spark, small_dir, target)
+    n = sql.run_sql(spark, "SELECT count(*) AS n FROM fact_flights WHERE dep_airport_id = :a",
+                    {"a": "NOPE"}).first()["n"]
+    assert n == 0
+    total = sql.run_sql(spark, "SELECT count(*) AS n FROM fact_flights f JOIN dim_date d "
+                               "ON d.date_id = f.flight_date_id WHERE d.full_date BETWEEN :s AND :e",
+                        {"s": dt.date(2023, 1, 1), "e": dt.date(2023, 12, 31)}).first()["n"]
+    assert total == report["ingest_flights"]["rows_written"]
