@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.numbering import number_rows
+from tarmac.operators.numbering import auto_buckets, number_rows
 
 CATEGORICAL = ("dep_airport_id", "arr_airport_id", "airline_id", "dep_time_label", "month", "day_of_week",
                "is_weekend")
@@ -107,10 +107,11 @@ def stratified_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42) ->
     label alone would run on two).  The result depends only on the seed and
     the rows.
     """
+    bits = max(10, (auto_buckets(rows, SPLIT_BUCKETS) - 1).bit_length())
     h = F.xxhash64(F.lit(seed), F.col("flight_id"))
-    bucket = (F.shiftright(h, 54) + F.lit(512)).cast("int")
+    bucket = (F.shiftright(h, 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
     ranked = number_rows(rows.withColumn("_split_h", h), "_split_rank", bucket, ["_split_h", "flight_id"],
-                         group_cols=[LABEL], max_buckets=SPLIT_BUCKETS)
+                         group_cols=[LABEL], max_buckets=1 << bits)
     vp, vn = split_quotas(rows, test_size)
     quota = F.when(F.col(LABEL), vp).otherwise(vn)
     return ranked.withColumn("split", F.when(F.col("_split_rank") <= quota, F.lit("valid")).otherwise(F.lit("train"))) \

@@ -18,18 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import marts, staging, warehouse
-from tarmac.operators.numbering import DEFAULT_BUCKETS
 from tarmac.sources.feeds import read_feed, spread_small_scan
 
 
 class FlightWarehouse:
     """Lazy stages of the flight pipeline over the feeds in ``feeds_dir``.
 
-    ``buckets`` bounds the per-bucket offsets tables used to number surrogate
-    keys (see :mod:`tarmac.operators.numbering`).
+    ``buckets`` fixes the number of buckets used to number surrogate keys
+    (see :mod:`tarmac.operators.numbering`); by default it follows the
+    estimated input size.
     """
 
-    def __init__(self, spark: SparkSession, feeds_dir: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, feeds_dir: str, buckets: int | None = None):
         self.spark = spark
         self.feeds_dir = feeds_dir
         self.buckets = buckets
