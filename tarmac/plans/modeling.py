@@ -19,16 +19,26 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import model as M
 from tarmac.plans.pipeline import FlightWarehouse
-from tarmac.sources.feeds import read_feed
-from tarmac.sources.workdir import materialize, shared_dir
+from tarmac.sources.feeds import feed_path, read_feed
+from tarmac.sources.sinks import replace_table, table_exists
+from tarmac.sources.workdir import materialize, path_fingerprint, shared_dir
 
 DEFAULT_LIMIT = 200_000
 
 
+MODEL_FEEDS = ("flight_feed", "cancel_feed", "weather_feed", "airport_feed")
+
+
+def feeds_key(spark: SparkSession, feeds_dir: str) -> str:
+    """The feeds folder plus a fingerprint of its model inputs: a changed feed gives a new key."""
+    base = feeds_dir if "://" in feeds_dir else os.path.abspath(feeds_dir)
+    paths = [feed_path(feeds_dir, n)[0] for n in MODEL_FEEDS]
+    return f"{base}@{path_fingerprint(spark, paths)}"
+
+
 def model_dir(spark: SparkSession, feeds_dir: str) -> str:
-    """Where the delay model trained on ``feeds_dir`` is saved."""
-    key = feeds_dir if "://" in feeds_dir else os.path.abspath(feeds_dir)
-    return shared_dir(spark, "delay_model", key)
+    """Where the delay model trained on the current content of ``feeds_dir`` is saved."""
+    return shared_dir(spark, "delay_model", feeds_key(spark, feeds_dir))
 
 
 def model_fact(p: FlightWarehouse) -> DataFrame:
@@ -69,20 +79,24 @@ def split_rows(spark: SparkSession, feeds_dir: str, test_size: float = 0.2, seed
                limit: int | None = None) -> DataFrame:
     """Model rows with their split, for the fit and the evaluation.
 
-    Three materialisations bound the plan: the fact (its surrogate keys need
-    two passes over the cleaned flights), the model rows (read three times by
-    the split: ranking and two quota subqueries), and the split rows (read by
-    every fit and scoring step).  Each is a reliable checkpoint in the shared
-    checkpoint folder.
+    The rows are a deterministic function of the feeds and the parameters,
+    so they are written once as a table under the shared checkpoint folder,
+    keyed by the feeds' fingerprint, and read by every later fit and scoring
+    job.  Building them materialises the fact first (its surrogate keys read
+    the cleaned flights twice) and the model rows next (the split reads them
+    three times), which keeps each plan small.
     """
-    features = materialize(prepare_features(spark, feeds_dir, limit))
-    return materialize(M.stratified_split(features, test_size, seed))
+    key = f"{feeds_key(spark, feeds_dir)}|{test_size}|{seed}|{limit}"
+    path = shared_dir(spark, "model_rows", key)
+    if not table_exists(spark, path):
+        features = materialize(prepare_features(spark, feeds_dir, limit))
+        replace_table(M.stratified_split(features, test_size, seed), path)
+    return spark.read.parquet(path)
 
 
 def stratified_split(spark: SparkSession, feeds_dir: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Row counts per split and label."""
-    rows = M.stratified_split(materialize(prepare_features(spark, feeds_dir)), test_size, seed)
-    return M.split_counts(rows).select("split", M.LABEL, "rows")
+    return M.split_counts(split_rows(spark, feeds_dir, test_size, seed)).select("split", M.LABEL, "rows")
 
 
 def _metrics_row(scores: DataFrame) -> dict:
@@ -200,7 +214,7 @@ def model_roundtrip(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def score_all_flights(spark: SparkSession, feeds_dir: str, path: str | None = None) -> DataFrame:
     """Scores of every complete model row with the saved model (fails when none is saved at ``path``)."""
     model = M.load_model(spark, path) if path else saved_model(spark, feeds_dir)
-    rows = prepare_features(spark, feeds_dir)
+    rows = split_rows(spark, feeds_dir).drop("split")
     return M.score(model, rows).select("flight_id", "probability", "prediction")
 
 

@@ -51,3 +51,21 @@ def shared_dir(spark: SparkSession, kind: str, key: str) -> str:
 def run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder for one run of ``kind``; never reused."""
     return os.path.join(checkpoint_root(spark), "tarmac", kind, uuid.uuid4().hex)
+
+
+def path_fingerprint(spark: SparkSession, paths) -> str:
+    """Digest of the sizes and modification times of every file under ``paths`` (file-system metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        if not fs.exists(hpath):
+            parts.append(f"{p}:missing")
+            continue
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
