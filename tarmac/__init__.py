@@ -13,9 +13,9 @@ Layout
 ``functions``  column expressions shared by the operators (text, numbers, dates)
 ``sources``    feed readers with declared schemas, table sinks, work folders
 ``operators``  ``DataFrame -> DataFrame`` building blocks
-``plans``      end-to-end jobs taking ``(spark, feeds_dir)``
-``streaming``  Structured Streaming versions of the ingest / mart / alert jobs
-``sql``        DuckDB reference SQL used by the test-suite as an independent oracle
+``plans``      end-to-end jobs taking ``(spark, feeds_dir)``; ``plans.reference_sql`` states the
+               batch rules as DuckDB SQL, which the test-suite runs as an independent check
+``streaming``  Structured Streaming versions of the ingest, enrichment, mart, alert and scoring jobs
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
