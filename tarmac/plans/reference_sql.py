@@ -548,3 +548,51 @@ WITH per AS (
     f"CASE WHEN ({' + '.join(f'm_{kk}' for kk, _ in _CAUSES)}) = 0 THEN NULL "
     f"ELSE m_{k} / ({' + '.join(f'm_{kk}' for kk, _ in _CAUSES)}) END AS share FROM per"
     for k, _ in _CAUSES)
+
+
+def _dups(table: str, keys: str, source: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{keys}' AS key_columns, CAST(count(*) AS BIGINT) AS violations "
+            f"FROM (SELECT {keys} FROM {source} GROUP BY {keys} HAVING count(*) > 1) d")
+
+
+_WEATHER_KEYS = f"(SELECT airport_id, {_key('date')} AS date_id FROM ({_STAGED_WEATHER}) w) wk"
+_CANCEL_KEYS = (f"(SELECT {_date('FlightDate')} AS FlightDate, {_name('Airline')} AS Airline, "
+                f"{_code('Dep_Airport')} AS Dep_Airport, {_name('Tail_Number')} AS Tail_Number FROM cancel_feed) c "
+                "WHERE FlightDate IS NOT NULL AND Airline IS NOT NULL AND Dep_Airport IS NOT NULL "
+                "AND Tail_Number IS NOT NULL")
+
+# Surrogate keys (weather_id, flight_id) are dense numbers 1..n and so never repeat.
+CHECK_UNIQUE_SQL = "\nUNION ALL\n".join([
+    _dups("dim_date", "date_id", f"({_DIM_DATE}) d"),
+    _dups("dim_airport", "airport_id", f"({_STAGED_AIRPORTS}) a"),
+    _dups("dim_airline", "airline_id", _DIM_AIRLINE_SOURCE),
+    "SELECT 'dim_weather' AS table_name, 'weather_id' AS key_columns, CAST(0 AS BIGINT) AS violations",
+    _dups("dim_weather", "airport_id,date_id", _WEATHER_KEYS),
+    "SELECT 'fact_flights' AS table_name, 'flight_id' AS key_columns, CAST(0 AS BIGINT) AS violations",
+    _dups("airport_feed", "IATA_CODE",
+          f"(SELECT {_plain_code('IATA_CODE')} AS IATA_CODE FROM airport_feed) a WHERE IATA_CODE IS NOT NULL"),
+    _dups("cancel_feed", "FlightDate,Airline,Dep_Airport,Tail_Number", _CANCEL_KEYS),
+])
+
+
+def _orphans(child: str, parent: str, source: str, col: str, keys: str) -> str:
+    return (f"SELECT '{child}' AS child, '{parent}' AS parent, CAST(count(*) AS BIGINT) AS violations "
+            f"FROM {source} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT k FROM {keys})")
+
+
+_AIRPORT_KEYS = f"(SELECT airport_id AS k FROM ({_STAGED_AIRPORTS}) a) ak"
+_DATE_KEYS = f"(SELECT date_id AS k FROM ({_DIM_DATE}) d) dk"
+
+# weather_id is set by joining the weather rows themselves, so it always resolves.
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join([
+    _orphans("fact_flights.flight_date_id", "dim_date.date_id", _FACT_NOT_NULL_SOURCE, "flight_date_id", _DATE_KEYS),
+    _orphans("fact_flights.dep_airport_id", "dim_airport.airport_id", _FACT_NOT_NULL_SOURCE, "dep_airport_id",
+             _AIRPORT_KEYS),
+    _orphans("fact_flights.arr_airport_id", "dim_airport.airport_id", _FACT_NOT_NULL_SOURCE, "arr_airport_id",
+             _AIRPORT_KEYS),
+    _orphans("fact_flights.airline_id", "dim_airline.airline_id", _FACT_NOT_NULL_SOURCE, "airline_id",
+             f"(SELECT airline_id AS k FROM {_DIM_AIRLINE_SOURCE}) lk"),
+    "SELECT 'fact_flights.weather_id' AS child, 'dim_weather.weather_id' AS parent, CAST(0 AS BIGINT) AS violations",
+    _orphans("dim_weather.airport_id", "dim_airport.airport_id", _WEATHER_KEYS, "airport_id", _AIRPORT_KEYS),
+    _orphans("dim_weather.date_id", "dim_date.date_id", _WEATHER_KEYS, "date_id", _DATE_KEYS),
+])
