@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.llm import exact_dedup, mixing, pieces, quality, simhash
+from tarmac.llm import exact_dedup, mixing, pieces, quality_rules, simhash
 from tarmac.llm.batches import read_table
 from tarmac.llm.word_cache import tokenizer_file
 from tarmac.sources.workdir import run_dir
@@ -18,8 +18,8 @@ from tarmac.sources.workdir import run_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules accept; the rules are learned from the label table."""
-    model = quality.fit_rules(docs, read_table(spark, tables_dir, "labels"))
-    return quality.score_documents(docs, model).where("predicted = 1").select(docs.columns)
+    model = quality_rules.fit_rules(docs, read_table(spark, tables_dir, "labels"))
+    return quality_rules.score_documents(docs, model).where("predicted = 1").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
