@@ -29,7 +29,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The characters that byte-level models write for bytes: printable ones stand for themselves, others follow from 256."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in plain]
@@ -45,7 +45,7 @@ class WordCache:
         self.tokenizer = Tokenizer.from_file(tokenizer)
         self.core = self.tokenizer.model
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         steps = json.loads(self.tokenizer.to_str())
         kinds = [s["type"] for part in ("normalizer", "pre_tokenizer")
                  for s in (steps[part] or {}).get("normalizers", (steps[part] or {}).get("pretokenizers", []))]
