@@ -104,7 +104,7 @@ def _single_windows(docs: DataFrame, window: int) -> DataFrame:
                    pa.array(words.sequence_hashes(first, first + window).view(np.int64))],
                 names=[*ROW, "start", "asks", "h1", "h2"])
 
-    return docs.select(*ROW, "text", "open").mapInArrow(
+    return docs.select("doc_id", *ROW, "text", "open").mapInArrow(
         run, "id long, text_key long, start int, asks boolean, h1 long, h2 long")
 
 
@@ -127,17 +127,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, with_text: b
 
     anchors = factors.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("uses"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    met = factors.join(anchors.where("uses > 1"), "anchor")
-    alike = met.where("not mixed").select(*ROW, "start", "n", "inner")
-    mixed = met.where("mixed").select(*ROW, "start", "n", "inner", "anchor", "whole")
+    # Written once, as it is small beside all factors and read several times.
+    met_folder = run_dir(spark, "factors")
+    factors.drop("inner").join(anchors.where("uses > 1").drop("uses"), "anchor").write.parquet(met_folder)
+    met = spark.read.parquet(met_folder)
     # Where surroundings differ: factors repeated as a whole are settled, but one of each kind stays to compare with.
+    mixed = met.where("mixed").drop("mixed")
     kinds = mixed.groupBy("anchor", "whole").agg(F.count(F.lit(1)).alias("same"), F.min("text_key").alias("speaker"))
     sorted_out = mixed.join(kinds, ["anchor", "whole"])
-    alone = factors.join(anchors.where("uses = 1"), "anchor", "left_semi").where("inner").select(*ROW, "start", "n")
-    whole = alike.select(*ROW, "start", "n").union(sorted_out.where("same > 1").select(*ROW, "start", "n"))
-    opened = sorted_out.where("same = 1 or text_key = speaker").select(
-        *ROW, "start", "n", (F.col("same") == 1).alias("asks")).union(alone.withColumn("asks", F.lit(True)))
-    per_row = opened.groupBy(*ROW).agg(F.collect_list(F.struct("start", "n", "asks")).alias("open"))
+    whole = met.where("not mixed").select(*ROW, "start", "n").union(sorted_out.where("same > 1").select(*ROW, "start", "n"))
+    opened = sorted_out.where("same = 1 or text_key = speaker").select(*ROW, "start", "n", (F.col("same") == 1).alias("asks"))
+    inner = factors.where("inner").select(*ROW, "start", "n", F.lit(True).alias("asks"))
+    # A factor listed twice would meet itself.
+    per_row = (opened.union(inner).groupBy(*ROW, "start", "n").agg(F.max("asks").alias("asks"))
+               .groupBy(*ROW).agg(F.collect_list(F.struct("start", "n", "asks")).alias("open")))
+    # Both joins with the texts ask for the same columns, so that Spark moves the texts once.
     windows = _single_windows(base.join(per_row, list(ROW)), window)
     repeated = windows.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
     single = windows.where("asks").join(repeated, ["h1", "h2"], "left_semi").select(*ROW, "start", F.lit(1).alias("n"))
@@ -165,7 +169,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, with_text: b
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns][:size], names=names[:size])
 
     schema = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * with_text
-    return base.join(spans, list(ROW), "left").select("doc_id", "text", "spans").mapInArrow(clean, schema)
+    return base.join(spans, list(ROW), "left").select("doc_id", *ROW, "text", "spans").mapInArrow(clean, schema)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
