@@ -56,7 +56,7 @@ def line_signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tup
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that is long enough: ``doc_id, line, whole, bands``."""
+    """One row per line that is long enough: ``doc_id, line, whole, bands`` (empty for copies within a batch)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for big in batches for part in rows_by_size(big, "text", 1 << 20)):
@@ -70,11 +70,15 @@ def _lines(docs: DataFrame) -> DataFrame:
                 continue
             doc = np.searchsorted(first_line, number, "right") - 1
             whole, bands = line_signatures(data, start[number], end[number])
+            # Copies of a line within the batch need no bands of their own.
+            first = np.zeros(whole.size, bool)
+            first[np.unique(whole, return_index=True)[1]] = True
+            sizes = np.where(first, BANDS, 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array((number - first_line[doc]).astype(np.int32)),
                  pa.array(whole.view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)),
-                                          pa.array(bands.ravel().view(np.int64)))],
+                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
+                                          pa.array(bands[first].ravel().view(np.int64)))],
                 names=["doc_id", "line", "whole", "bands"])
 
     return docs.mapInArrow(run, "doc_id long, line int, whole long, bands array<long>")
@@ -116,11 +120,12 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     _lines(base).write.parquet(folder)
     lines = spark.read.parquet(folder)
 
-    # Copies of one text are one node from here on, named by the text's hash.
-    distinct = lines.groupBy("whole").agg(F.first("bands").alias("bands"))
-    banded = distinct.select(F.col("whole").alias("node"), F.explode("bands").alias("band"))
-    groups = banded.groupBy("band").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = materialize(banded.join(groups, "band"))
+    # Copies of one text are one node from here on, named by the text's hash.  Dealt out by band once,
+    # for finding the bands with different lines and for taking these lines out.
+    banded = lines.select(F.col("whole").alias("node"), F.explode("bands").alias("band")).repartition("band")
+    groups = (banded.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("other"), F.count(F.lit(1)).alias("size"))
+              .where("head <> other").drop("other"))
+    met = materialize(banded.join(groups, "band").distinct())
     pairs = met.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
 
     # Texts of all lines that met another one, read once from the first document that holds each.
