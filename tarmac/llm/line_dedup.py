@@ -5,9 +5,10 @@ into bins, gives a signature; lines that agree in all bins of a band become
 candidates.  Candidates are verified by their exact Jaccard similarity, links
 are joined by distributed union-find, and one line per component stays.
 
-Within a band, every line is first compared with one other.  Only lines that
-fail this comparison go on to be compared with all lines of their band, so a
-large group of similar lines costs one comparison each.
+Within a band, every line is first compared with one other, the band's head.
+Only lines that no link connects to their head go on to be compared with the
+rest of their band, so a large group of similar lines costs a few comparisons
+each.
 """
 
 from __future__ import annotations
@@ -123,8 +124,10 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     # Copies of one text are one node from here on, named by the text's hash.  Dealt out by band once,
     # for finding the bands with different lines and for taking these lines out.
     banded = lines.select(F.col("whole").alias("node"), F.explode("bands").alias("band")).repartition("band")
-    groups = (banded.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("other"), F.count(F.lit(1)).alias("size"))
-              .where("head <> other").drop("other"))
+    # The head is the smallest after mixing with the band, so that a line meets another head in each band.
+    mixed = F.col("node").bitwiseXOR(F.col("band"))
+    groups = (banded.groupBy("band").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high")).where("low <> high")
+              .select("band", F.col("low").bitwiseXOR(F.col("band")).alias("head")))
     met = materialize(banded.join(groups, "band").distinct())
     pairs = met.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
 
@@ -136,12 +139,17 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
                         .select(F.split("text", "\n").alias("lines"), F.explode("want").alias("w"))
                         .select(F.col("w.whole").alias("node"), F.element_at("lines", F.col("w.line") + 1).alias("text")))
     checked = materialize(_similar(pairs, texts, least))
-    failed = met.join(checked.where("not near").select(F.col("a").alias("node"), F.col("b").alias("head")), ["node", "head"])
-    rest = (failed.where("size > 2").select("band", F.col("node").alias("a"))
-            .join(met.where("node <> head").select("band", F.col("node").alias("b")), "band")
-            .where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    links = checked.where("near").union(_similar(rest, texts, least).where("near")).select("a", "b")
-    found = connected_components(links)
+    links = checked.where("near").select("a", "b")
+    part = materialize(connected_components(links))
+    # What is connected to its head needs no more comparisons.  Strays are compared with all of their band
+    # that lies in other components.
+    node_part = met.join(part.toDF("node", "p"), "node", "left").join(part.toDF("head", "head_p"), "head", "left").select(
+        "band", "node", F.coalesce("p", "node").alias("p"), F.coalesce("head_p", "head").alias("head_p"), (F.col("node") == F.col("head")).alias("is_head"))
+    strays = node_part.where("p <> head_p").select("band", F.col("node").alias("a"), F.col("p").alias("pa"))
+    others = node_part.where("not is_head").select("band", F.col("node").alias("b"), F.col("p").alias("pb"))
+    rest = (strays.join(others, "band").where("pa <> pb")
+            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    found = connected_components(links.union(_similar(rest, texts, least).where("near").select("a", "b")))
 
     named = lines.select("doc_id", "line", "whole").join(found.toDF("whole", "component"), "whole", "left").select(
         "doc_id", "line", F.coalesce("component", "whole").alias("component"))
