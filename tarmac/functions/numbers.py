@@ -53,11 +53,18 @@ def to_double(name: str, dtype) -> Column:
     return parse_number(F.col(name).cast("string"))
 
 
+#: Beyond every warehouse type, and still a ``decimal(38,12)``.
+LARGEST = 9e25
+
+
 def round_half_away(c: str | Column, places: int) -> Column:
     """Round half away from zero on the decimal value (a ``decimal(38,12)`` view of the double).
 
     Rounding the binary double directly would send 3.375, stored as
     3.37499999..., down; going through a fixed-scale decimal keeps the
-    decimal meaning of measures that were written with few places.
+    decimal meaning of measures that were written with few places.  Values too
+    large for it become the largest one, so that bound checks still see them.
     """
-    return F.round(_col(c).try_cast("decimal(38,12)"), places)
+    value = _col(c)
+    beyond = (F.abs(value) > LARGEST) & ~F.isnan(value.cast("double"))
+    return F.round(F.when(beyond, F.signum(value) * LARGEST).otherwise(value).try_cast("decimal(38,12)"), places)

@@ -16,13 +16,12 @@ import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.operators.numbering import auto_buckets, number_rows
+from tarmac.operators.numbering import DEFAULT_BUCKETS, number_rows
 
 CATEGORICAL = ("dep_airport_id", "arr_airport_id", "airline_id", "dep_time_label", "month", "day_of_week",
                "is_weekend")
@@ -33,7 +32,6 @@ TRAINING_COLUMNS = ("flight_id", "flight_date_id", "dep_airport_id", "arr_airpor
                     "dep_time_label", "is_delayed_15", "tavg", "prcp", "wspd", "month", "day_of_week", "is_weekend")
 FEATURE_COLUMNS = ("flight_id",) + CATEGORICAL + ("tavg", "prcp", "wspd", "num_departures_same_slot_airport", LABEL)
 THRESHOLDS = ("0.3", "0.5", "0.7")
-SPLIT_BUCKETS = 1024
 
 
 def training_table(fact: DataFrame, dim_weather: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -47,10 +45,8 @@ def training_table(fact: DataFrame, dim_weather: DataFrame, dim_date: DataFrame)
 
 
 def limit_rows(rows: DataFrame, limit: int | None, order_col: str = "flight_id") -> DataFrame:
-    """The first ``limit`` rows by ``order_col`` (all rows when ``limit`` is None): the training cap."""
-    if limit is None:
-        return rows
-    return rows.orderBy(order_col).limit(int(limit))
+    """The first ``limit`` rows by ``order_col``, which numbers the rows from 1 (all rows when ``limit`` is None)."""
+    return rows if limit is None else rows.where(F.col(order_col) <= int(limit))
 
 
 def congestion(rows: DataFrame, out_col: str = "num_departures_same_slot_airport") -> DataFrame:
@@ -107,7 +103,7 @@ def stratified_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42) ->
     label alone would run on two).  The result depends only on the seed and
     the rows.
     """
-    bits = max(10, (auto_buckets(rows, SPLIT_BUCKETS) - 1).bit_length())
+    bits = (DEFAULT_BUCKETS - 1).bit_length()
     h = F.xxhash64(F.lit(seed), F.col("flight_id"))
     bucket = (F.shiftright(h, 64 - bits) + F.lit(1 << (bits - 1))).cast("int")
     ranked = number_rows(rows.withColumn("_split_h", h), "_split_rank", bucket, ["_split_h", "flight_id"],
@@ -203,18 +199,27 @@ def threshold_metrics(scores: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*cells)))
 
 
+def with_score_bin(scores: DataFrame, bins: int, out_col: str) -> DataFrame:
+    """Add the number of the quantile bin, of at most ``bins``, that ``probability`` falls into."""
+    cuts = scores.select(F.percentile_approx("probability", [i / bins for i in range(1, bins)], 10 * bins)).first()[0] or []
+    # Equal bins would be uneven, as most scores lie near the base rate.
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    if len(splits) < 3:
+        return scores.withColumn(out_col, F.lit(0.0))
+    return Bucketizer(splits=splits, inputCol="probability", outputCol=out_col).transform(scores)
+
+
 def roc_auc(scores: DataFrame, buckets: int = 1024) -> DataFrame:
     """Exact area under the ROC curve (ties count one half), as the Mann-Whitney statistic.
 
     Scores are first collapsed to (probability, positives, negatives); the
     count of negatives below each distinct probability comes from per-bucket
-    totals (a range bucket on the probability, at most ``buckets`` rows) plus a
+    totals (quantile bins of the probability, at most ``buckets`` rows) plus a
     running sum inside each bucket, so no step sorts all scores in one task.
     """
     y = F.col(LABEL)
     per_score = scores.groupBy("probability").agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg"))
-    bucket = F.least(F.greatest(F.floor(F.col("probability") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    per_score = per_score.withColumn("_b", bucket)
+    per_score = with_score_bin(per_score, buckets, "_b")
     totals = per_score.groupBy("_b").agg(F.sum("neg").alias("_bneg"))
     before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("_bneg").over(before), F.lit(0)).alias("_neg_before_bucket"))
@@ -231,17 +236,9 @@ def roc_auc(scores: DataFrame, buckets: int = 1024) -> DataFrame:
 
 
 def roc_auc_binned(scores: DataFrame, bins: int = 1000) -> DataFrame:
-    """Approximate ROC area from at most ``bins`` thresholds (Spark's binary evaluator)."""
-    spark = scores.sparkSession
-    y = F.col(LABEL)
-    counts = scores.agg(F.count_if(y).alias("n_pos"), F.count_if(~y).alias("n_neg")).first()
-    n_pos, n_neg = int(counts["n_pos"]), int(counts["n_neg"])
-    value = None
-    if n_pos and n_neg:
-        ev = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                           metricName="areaUnderROC", numBins=bins)
-        value = float(ev.evaluate(scores.select(F.col("probability"), y.cast("double").alias("label"))))
-    return spark.createDataFrame([(value, n_pos, n_neg)], "roc_auc_approx double, n_pos bigint, n_neg bigint")
+    """Approximate ROC area from at most ``bins`` thresholds: scores in one quantile bin count as ties."""
+    binned = with_score_bin(scores, bins, "_bin").select(F.col("_bin").alias("probability"), LABEL)
+    return roc_auc(binned).withColumnRenamed("roc_auc", "roc_auc_approx")
 
 
 def classification_report(scores: DataFrame) -> DataFrame:
@@ -311,13 +308,15 @@ def load_bundle_metadata(spark, path: str) -> dict:
 
 def scenario_rows(scenarios: DataFrame) -> DataFrame:
     """Model rows for what-if scenarios: cleaned inputs, arrival = departure, month 1, Monday, weekday."""
-    from tarmac.functions import clean_code, clean_name
+    from tarmac.functions.text import clean_plain_code, strip_ws
+
+    def name(column: str) -> Column:
+        return F.nullif(strip_ws(F.col(column).cast("string")), F.lit("")).alias(column)
 
-    airport = clean_code(F.col("airport_id").cast("string"))
+    airport = clean_plain_code(F.col("airport_id").cast("string"))
     rows = scenarios.select(
         F.col("scenario_id"), airport.alias("dep_airport_id"), airport.alias("arr_airport_id"),
-        clean_name(F.col("airline_id").cast("string")).alias("airline_id"),
-        clean_name(F.col("dep_time_label").cast("string")).alias("dep_time_label"),
+        name("airline_id"), name("dep_time_label"),
         F.lit(1).alias("month"), F.lit(1).alias("day_of_week"), F.lit(False).alias("is_weekend"),
         F.col("tavg").cast("double").alias("tavg"), F.col("prcp").cast("double").alias("prcp"),
         F.col("wspd").cast("double").alias("wspd"),

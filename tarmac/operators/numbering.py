@@ -19,24 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
-MAX_BUCKETS = 1 << 20
-TARGET_BUCKET_BYTES = 128 * 1024 * 1024
-
-
-def auto_buckets(df: DataFrame, minimum: int = DEFAULT_BUCKETS) -> int:
-    """A bucket count that keeps each bucket near 128 MB, from Catalyst's size estimate (no job runs).
-
-    Between ``minimum`` and 2**20, so the offsets table stays small enough to
-    broadcast (at most a million short rows) while a window group never
-    grows with the data beyond a few hundred megabytes.
-    """
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return minimum
-    wanted = -(-size // TARGET_BUCKET_BYTES)
-    return int(max(minimum, min(MAX_BUCKETS, wanted)))
+#: One constant, so that numbers depend on the rows alone and not on how they are stored.
+DEFAULT_BUCKETS = 1 << 16
 
 
 def hash_bucket(columns: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:

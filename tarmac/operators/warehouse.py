@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import date_key, round_half_away
-from tarmac.operators.numbering import auto_buckets, hash_bucket, number_rows
+from tarmac.operators.numbering import DEFAULT_BUCKETS, hash_bucket, number_rows
 
 DIM_DATE_COLUMNS = ("date_id", "full_date", "year", "month", "day", "day_of_week", "day_name",
                     "week_of_year", "is_weekend")
@@ -82,7 +82,7 @@ def dim_airline(flights: DataFrame) -> DataFrame:
 
 def keyed_weather(daily_weather: DataFrame, buckets: int | None = None) -> DataFrame:
     """Daily weather rows with a dense surrogate ``weather_id`` (1..n, ordered within hash buckets by key)."""
-    buckets = buckets or auto_buckets(daily_weather)
+    buckets = buckets or DEFAULT_BUCKETS
     return number_rows(daily_weather, "weather_id", hash_bucket(["airport_id", "date"], buckets),
                        ["airport_id", "date"], max_buckets=buckets)
 
@@ -128,7 +128,7 @@ def fact_flights(values: DataFrame, buckets: int | None = None) -> DataFrame:
     estimate) by a hash of all their columns, so even a key holding a third
     of all flights is numbered by many tasks.
     """
-    buckets = buckets or auto_buckets(values)
+    buckets = buckets or DEFAULT_BUCKETS
     cols = list(values.columns)
     numbered = number_rows(values, "flight_id", hash_bucket(cols, buckets), cols, max_buckets=buckets)
     typed = numbered.withColumns({c: F.col(c).cast("decimal(6,2)") for c in FACT_DELAY_SOURCES})

@@ -36,9 +36,10 @@ def feeds_key(spark: SparkSession, feeds_dir: str) -> str:
     return f"{base}@{path_fingerprint(spark, paths)}"
 
 
-def model_dir(spark: SparkSession, feeds_dir: str) -> str:
-    """Where the delay model trained on the current content of ``feeds_dir`` is saved."""
-    return shared_dir(spark, "delay_model", feeds_key(spark, feeds_dir))
+def model_dir(spark: SparkSession, feeds_dir: str, test_size: float = 0.2, seed: int = 42,
+              limit: int | None = None) -> str:
+    """Where the delay model trained on the current content of ``feeds_dir`` with these parameters is saved."""
+    return shared_dir(spark, "delay_model", f"{feeds_key(spark, feeds_dir)}|{test_size}|{seed}|{limit}")
 
 
 def model_fact(p: FlightWarehouse) -> DataFrame:
@@ -117,7 +118,7 @@ def train_model(spark: SparkSession, feeds_dir: str, test_size: float = 0.2, see
     scores = M.score(model, valid)
     metrics = _metrics_row(scores)
     metrics["n_train"] = train.count()
-    M.save_bundle(spark, model, path or model_dir(spark, feeds_dir), metrics)
+    M.save_bundle(spark, model, path or model_dir(spark, feeds_dir, test_size, seed, limit), metrics)
     return spark.createDataFrame(
         [(metrics["n_train"], metrics["n_valid"], metrics["accuracy"], metrics["precision"], metrics["recall"],
           metrics["roc_auc"])],
@@ -199,13 +200,13 @@ def _feature_names(model: PipelineModel) -> list[str]:
 
 
 def model_roundtrip(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Scores of a freshly trained model beside those of the same model reloaded from storage."""
+    """Validation scores of the model beside those of the same model saved again, with its metrics, and reloaded."""
     path = os.path.join(model_dir(spark, feeds_dir), "roundtrip")
-    rows = split_rows(spark, feeds_dir)
-    train, valid = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "valid")
-    fitted = M.fit(train)
+    valid = _valid_rows(spark, feeds_dir)
+    fitted = saved_model(spark, feeds_dir)
     saved = M.score(fitted, valid).select("flight_id", F.col("probability").alias("probability_saved"))
-    M.save_bundle(spark, fitted, path, {"purpose": "roundtrip"})
+    metrics = M.load_bundle_metadata(spark, model_dir(spark, feeds_dir)).get("metrics", {})
+    M.save_bundle(spark, fitted, path, metrics)
     loaded = M.score(M.load_model(spark, path), valid).select(
         F.col("flight_id").alias("_fid"), F.col("probability").alias("probability_loaded"))
     return saved.join(loaded, saved["flight_id"] == loaded["_fid"], "inner").drop("_fid")
@@ -213,13 +214,13 @@ def model_roundtrip(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def score_all_flights(spark: SparkSession, feeds_dir: str, path: str | None = None) -> DataFrame:
     """Scores of every complete model row with the saved model (fails when none is saved at ``path``)."""
-    model = M.load_model(spark, path) if path else saved_model(spark, feeds_dir)
+    model = M.load_model(spark, path or model_dir(spark, feeds_dir))
     rows = split_rows(spark, feeds_dir).drop("split")
     return M.score(model, rows).select("flight_id", "probability", "prediction")
 
 
 def score_scenarios(spark: SparkSession, feeds_dir: str, path: str | None = None) -> DataFrame:
-    """What-if probabilities for the scenario table, with the saved model loaded once."""
-    model = M.load_model(spark, path) if path else saved_model(spark, feeds_dir)
+    """What-if probabilities for the scenario table (fails when no model is saved)."""
+    model = M.load_model(spark, path or model_dir(spark, feeds_dir))
     scenarios = read_feed(spark, feeds_dir, "delay_scenarios", ["scenario_id"])
     return M.score_scenarios(model, scenarios)

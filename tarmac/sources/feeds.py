@@ -113,18 +113,20 @@ def conform(df: DataFrame, schema: T.StructType, required: Iterable[str] = (), s
     return df.select(*cols)
 
 
+#: A scan with fewer partitions reads about a gigabyte at most.
+SMALL_SCAN_PARTITIONS = 8
+
+
 def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster's parallelism.
-
-    A feed stored as one large Parquet row group (or one unsplittable file)
-    is read by a single task, which would then parse every row alone.  A
-    round-robin repartition to the default parallelism lets the per-row
-    parsing use all cores.  Scans that already have enough partitions (any
-    large, well-written input) are returned unchanged, so no shuffle is added
-    at scale.
+    """Spread a small scan over the cores.
+
+    A small feed stored as one Parquet row group is read by a single task,
+    which would then parse every row alone.  Only scans of fewer than
+    ``SMALL_SCAN_PARTITIONS`` partitions are dealt out anew, whatever the size
+    of the cluster, so a large feed is never shuffled for this.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, SMALL_SCAN_PARTITIONS):
         return df.repartition(target)
     return df
 

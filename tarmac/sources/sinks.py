@@ -17,7 +17,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the table at ``path`` with ``df`` (Spark's atomic-per-job overwrite commit)."""
-    w = df.write.mode("overwrite")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
