@@ -43,13 +43,15 @@ def statistics(docs: DataFrame, text: str = "text") -> DataFrame:
                            share(r"[^.,;:?]+").alias("stop_share"), F.length(value).alias("_size"))
     n = F.col("_n")
     filled = F.col("_size") > 0
-    return counted.select(
-        *docs.columns, F.when(filled, n.cast("double")).otherwise(0.0).alias("words"),
+    values = F.struct(
+        F.when(filled, n.cast("double")).otherwise(0.0).alias("words"),
         F.when(filled, F.col("_d") / n).otherwise(0.0).alias("distinct_share"),
         F.when(filled, F.log1p("_d") / F.log1p("_n")).otherwise(0.0).alias("variety"),
         F.when(filled, F.col("_size") / n).otherwise(0.0).alias("word_length"),
         "symbol_share", "digit_share", "upper_share", "stop_share",
         F.when(filled, n / F.col("_lines")).otherwise(0.0).alias("words_per_line"))
+    # Spark moves no expression across a generator, so each statistic is computed once however many rules use it.
+    return counted.select(*docs.columns, F.inline(F.array(values)))
 
 
 def tree_rules(description: str) -> list[tuple[tuple[int, str, float], ...]]:
