@@ -145,15 +145,15 @@ def _scale_stage(stats: dict[str, tuple[float, float]]) -> SQLTransformer:
 
 def build_pipeline(stats: dict[str, tuple[float, float]], reg_param: float, max_iter: int = 1000) -> Pipeline:
     """Encoding, scaling, assembly and logistic regression as one pipeline."""
-    indexers = [StringIndexer(inputCol=f"{c}_txt", outputCol=f"{c}_idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"{c}_txt" for c in CATEGORICAL], outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], dropLast=True)
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + [f"{c}_z" for c in NUMERIC],
                                 outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-6)
-    return Pipeline(stages=[_as_text_stage(), *indexers, encoder, _scale_stage(stats), assembler, lr])
+    return Pipeline(stages=[_as_text_stage(), indexer, encoder, _scale_stage(stats), assembler, lr])
 
 
 def fit(train: DataFrame, max_iter: int = 1000) -> PipelineModel:

@@ -95,9 +95,10 @@ def orphan_references(child: DataFrame, child_name: str, child_col: str, parent:
                       parent_name: str, parent_col: str) -> DataFrame:
     """(child, parent, violations): non-null child values with no equal parent value (exact match)."""
     keys = parent.select(F.col(parent_col).alias("_parent_key")).distinct()
-    orphans = child.where(F.col(child_col).isNotNull()).join(
-        keys, F.col(child_col) == F.col("_parent_key"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+    # Counted per value first, so that the join meets each value once however many rows hold it.
+    values = child.where(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("_child_key")).count()
+    orphans = values.join(keys, F.col("_child_key") == F.col("_parent_key"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit(f"{child_name}.{child_col}").alias("child"), F.lit(f"{parent_name}.{parent_col}").alias("parent"),
         "violations")
 

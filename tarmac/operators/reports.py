@@ -90,7 +90,7 @@ def delay_histogram(overview: DataFrame, bins: int = 40, value_col: str = "avg_d
     lo, hi, n = F.col("_s.lo"), F.col("_s.hi"), F.col("_s.n")
     width = (hi - lo) / F.lit(float(bins))
     spread = hi > lo
-    bin_of = F.when(spread, F.least(F.floor((F.col("v") - lo) / width) + 1, F.lit(bins))).otherwise(F.lit(1))
+    bin_of = F.when(spread, F.greatest(F.lit(1), F.least(F.floor((F.col("v") - lo) / width) + 1, F.lit(bins)))).otherwise(F.lit(1))
     counts = vals.withColumn("_s", stats).groupBy(bin_of.cast("int").alias("_bin")) \
         .agg(F.count(F.lit(1)).alias("num_days"))
     table = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), stats.alias("_s"))
@@ -103,18 +103,23 @@ def delay_histogram(overview: DataFrame, bins: int = 40, value_col: str = "avg_d
         F.coalesce(F.col("num_days"), F.lit(0)).cast("long").alias("num_days"))
 
 
-def _weather_rows(fact: DataFrame, dim_date: DataFrame, dim_weather: DataFrame) -> DataFrame:
-    known = fact.where(F.col("dep_delay_min").isNotNull())
+def _weather_rows(fact: DataFrame, dim_date: DataFrame, dim_weather: DataFrame, threshold: float) -> DataFrame:
+    """Flights of known delay counted per day, airport and weather row, with that weather."""
+    known = (fact.where(F.col("dep_delay_min").isNotNull()).groupBy("flight_date_id", "dep_airport_id", "weather_id")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum(_delay()).alias("_delay"),
+                  F.count_if(_delay() >= F.lit(threshold)).alias("_late")))
     w = dim_weather.select(F.col("weather_id").alias("_w_id"),
                            *[F.col(c).cast("double").alias(f"_w_{c}") for c in ("tavg", "prcp", "wspd")])
     return star(known, dim_date).join(w, F.col("weather_id") == F.col("_w_id"), "left")
 
 
-def _weather_impact_aggs(threshold: float) -> list[Column]:
-    return [F.avg(_delay()).alias("avg_dep_delay"),
-            F.count(F.lit(1)).alias("num_flights"),
-            F.count_if(_delay() >= F.lit(threshold)).alias("delayed_thr"),
-            F.avg("_w_tavg").alias("tavg"), F.avg("_w_prcp").alias("prcp"), F.avg("_w_wspd").alias("wspd")]
+def _weather_impact_aggs() -> list[Column]:
+    def mean(measure: str) -> Column:
+        value = F.col(f"_w_{measure}")
+        return F.try_divide(F.sum(value * F.col("_n")), F.sum(F.when(value.isNotNull(), F.col("_n")))).alias(measure)
+
+    return [(F.sum("_delay") / F.sum("_n")).alias("avg_dep_delay"), F.sum("_n").alias("num_flights"),
+            F.sum("_late").alias("delayed_thr"), mean("tavg"), mean("prcp"), mean("wspd")]
 
 
 def _weather_impact_filter(df: DataFrame, min_flights: int) -> DataFrame:
@@ -126,8 +131,8 @@ def weather_impact(fact: DataFrame, dim_date: DataFrame, dim_weather: DataFrame,
                    end: DateLike = None, airport: str | None = None, threshold: float = 15.0,
                    min_flights: int = 10) -> DataFrame:
     """Per day over flights of known delay: delay level, threshold rate, flight-weighted weather."""
-    rows = filter_slice(_weather_rows(fact, dim_date, dim_weather), start, end, airport)
-    agg = rows.groupBy(F.col("full_date").alias("date")).agg(*_weather_impact_aggs(threshold))
+    rows = filter_slice(_weather_rows(fact, dim_date, dim_weather, threshold), start, end, airport)
+    agg = rows.groupBy(F.col("full_date").alias("date")).agg(*_weather_impact_aggs())
     return _weather_impact_filter(agg, min_flights)
 
 
@@ -135,9 +140,9 @@ def weather_impact_by_airport(fact: DataFrame, dim_date: DataFrame, dim_weather:
                               start: DateLike = None, end: DateLike = None, threshold: float = 15.0,
                               min_flights: int = 10) -> DataFrame:
     """:func:`weather_impact` for every departure airport in one aggregation."""
-    rows = filter_slice(_weather_rows(fact, dim_date, dim_weather), start, end)
+    rows = filter_slice(_weather_rows(fact, dim_date, dim_weather, threshold), start, end)
     agg = rows.groupBy(F.col("dep_airport_id").alias("airport_id"), F.col("full_date").alias("date")) \
-        .agg(*_weather_impact_aggs(threshold))
+        .agg(*_weather_impact_aggs())
     return _weather_impact_filter(agg, min_flights)
 
 
@@ -168,11 +173,15 @@ def weather_correlation_by_airport(impact_by_airport: DataFrame) -> DataFrame:
     return _correlation_matrix(impact_by_airport, ["airport_id"])
 
 
-def _disruption(rows: DataFrame, key: str, min_flights: int) -> DataFrame:
-    return (rows.groupBy(F.col(key).alias("category"))
-            .agg(F.count(F.lit(1)).alias("num_flights"),
-                 F.count_if(F.col("cancelled")).alias("num_cancelled"),
-                 F.count_if(F.col("diverted")).alias("num_diverted"))
+def _disruption(fact: DataFrame, dim_date: DataFrame, start: DateLike, end: DateLike, key: str, min_flights: int,
+                **one: str | None) -> DataFrame:
+    # Counted per airport and airline first: both reports share this step when they meet in one plan.
+    counts = (filter_slice(star(fact, dim_date), start, end).groupBy("dep_airport_id", "airline_id")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("cancelled")).alias("_cancelled"),
+                   F.count_if(F.col("diverted")).alias("_diverted")))
+    return (filter_slice(counts, **one).groupBy(F.col(key).alias("category"))
+            .agg(F.sum("_n").alias("num_flights"), F.sum("_cancelled").alias("num_cancelled"),
+                 F.sum("_diverted").alias("num_diverted"))
             .where(F.col("num_flights") >= min_flights)
             .withColumn("cxl_rate", ratio(F.col("num_cancelled"), F.col("num_flights")))
             .withColumn("div_rate", ratio(F.col("num_diverted"), F.col("num_flights"))))
@@ -181,15 +190,13 @@ def _disruption(rows: DataFrame, key: str, min_flights: int) -> DataFrame:
 def disruption_by_airport(fact: DataFrame, dim_date: DataFrame, start: DateLike = None, end: DateLike = None,
                           airline: str | None = None, min_flights: int = 50) -> DataFrame:
     """Cancellations and diversions per departure airport (filtered by airline only)."""
-    rows = filter_slice(star(fact, dim_date), start, end, airline=airline)
-    return _disruption(rows, "dep_airport_id", min_flights)
+    return _disruption(fact, dim_date, start, end, "dep_airport_id", min_flights, airline=airline)
 
 
 def disruption_by_airline(fact: DataFrame, dim_date: DataFrame, start: DateLike = None, end: DateLike = None,
                           airport: str | None = None, min_flights: int = 50) -> DataFrame:
     """Cancellations and diversions per airline (filtered by airport only)."""
-    rows = filter_slice(star(fact, dim_date), start, end, airport=airport)
-    return _disruption(rows, "airline_id", min_flights)
+    return _disruption(fact, dim_date, start, end, "airline_id", min_flights, airport=airport)
 
 
 def disruption_rates_long(by_airport: DataFrame, by_airline: DataFrame) -> DataFrame:
@@ -208,13 +215,14 @@ def airline_performance(fact: DataFrame, dim_date: DataFrame, dim_airline: DataF
     """Per airline: flights, mean delay, 15-minute delays, cancellations and rates."""
     rows = filter_slice(star(fact, dim_date), start, end)
     a = dim_airline.select(F.col("airline_id").alias("_a_id"), "airline_name")
-    rows = rows.join(a, F.col("airline_id") == F.col("_a_id"), "left")
-    return (rows.groupBy("airline_id", "airline_name")
-            .agg(F.count(F.lit(1)).alias("num_flights"),
-                 F.avg(_delay()).alias("avg_dep_delay"),
-                 F.count_if(F.col("is_delayed_15")).alias("delayed_15"),
-                 F.count_if(F.col("cancelled")).alias("num_cancelled"))
-            .where(F.col("num_flights") >= min_flights)
+    counts = (rows.groupBy("airline_id")
+              .agg(F.count(F.lit(1)).alias("num_flights"),
+                   F.avg(_delay()).alias("avg_dep_delay"),
+                   F.count_if(F.col("is_delayed_15")).alias("delayed_15"),
+                   F.count_if(F.col("cancelled")).alias("num_cancelled"))
+              .where(F.col("num_flights") >= min_flights))
+    return (counts.join(a, F.col("airline_id") == F.col("_a_id"), "left")
+            .select("airline_id", "airline_name", "num_flights", "avg_dep_delay", "delayed_15", "num_cancelled")
             .withColumn("delay_rate", ratio(F.col("delayed_15"), F.col("num_flights")))
             .withColumn("cxl_rate", ratio(F.col("num_cancelled"), F.col("num_flights"))))
 

@@ -18,7 +18,7 @@ from tarmac.functions import (
     null_if_token, parse_day_of_timestamp_text, parse_iso_date, parse_number,
     reads_as_number, to_double,
 )
-from tarmac.operators.columns import AIRPORT_ALIASES, CANCEL_FLAG_ALIASES, WEATHER_ALIASES, find_alias, map_columns
+from tarmac.operators.columns import AIRPORT_ALIASES, CANCEL_FLAG_ALIASES, WEATHER_ALIASES, map_columns
 from tarmac.sources.feeds import FLIGHT_FEED_SCHEMA, MissingColumnError, conform
 
 FLIGHT_KEYS = ("FlightDate", "Dep_Airport", "Airline")
@@ -190,6 +190,14 @@ def clean_weather(raw: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- cancellations
 
+def cancellation_keys() -> list[Column]:
+    """The cleaned columns that a cancellation is matched by."""
+    return [parse_iso_date(F.col("FlightDate").cast("string")).alias("FlightDate"),
+            clean_name(F.col("Airline").cast("string")).alias("Airline"),
+            clean_code(F.col("Dep_Airport").cast("string")).alias("Dep_Airport"),
+            clean_name(F.col("Tail_Number").cast("string")).alias("Tail_Number")]
+
+
 def clean_cancellations(raw: DataFrame, order_col: str = "feed_line") -> DataFrame:
     """Cancellation rows with clean keys, complete keys only, first row (by file order) per key.
 
@@ -200,17 +208,9 @@ def clean_cancellations(raw: DataFrame, order_col: str = "feed_line") -> DataFra
     missing = [c for c in CANCEL_KEYS if c not in raw.columns]
     if missing:
         raise MissingColumnError(f"cancellation feed lacks required column(s): {', '.join(missing)}")
-    cols = [
-        parse_iso_date(F.col("FlightDate").cast("string")).alias("FlightDate"),
-        clean_name(F.col("Airline").cast("string")).alias("Airline"),
-        clean_code(F.col("Dep_Airport").cast("string")).alias("Dep_Airport"),
-        clean_name(F.col("Tail_Number").cast("string")).alias("Tail_Number"),
-    ]
-    for target, aliases in CANCEL_FLAG_ALIASES.items():
-        src = find_alias(raw.columns, aliases)
-        cols.append((F.col(src).cast("string") if src else F.lit(None).cast("string")).alias(target))
-    cols.append(F.col(order_col))
-    parsed = raw.select(*cols).na.drop(subset=list(CANCEL_KEYS))
+    mapped, absent = map_columns(raw, CANCEL_FLAG_ALIASES, keep=[*CANCEL_KEYS, order_col], source="cancellation feed")
+    flags = [(F.lit(None) if c in absent else F.col(c)).cast("string").alias(c) for c in CANCEL_FLAG_ALIASES]
+    parsed = mapped.select(*cancellation_keys(), *flags, order_col).na.drop(subset=list(CANCEL_KEYS))
     return first_by_order(parsed, list(CANCEL_KEYS), order_col)
 
 
@@ -231,11 +231,12 @@ def decode_flags(kept: DataFrame) -> DataFrame:
     return kept.select(*CANCEL_KEYS, *[v.alias(k) for k, v in out.items()])
 
 
-def attach_cancellations(flights: DataFrame, flags: DataFrame) -> DataFrame:
+def attach_cancellations(flights: DataFrame, flags: DataFrame, matched_col: str | None = None) -> DataFrame:
     """Left join the decoded flags on (date, airline, departure airport, tail); unmatched flights get false.
 
     The right side is unique per key, so the row count of ``flights`` is kept.
-    A NULL tail number never matches.
+    A NULL tail number never matches.  ``matched_col`` names an extra boolean
+    column that tells whether a row was found at all.
     """
     right = flags.select(*[F.col(k).alias(f"_c_{k}") for k in CANCEL_KEYS], "is_cancelled", "is_diverted")
     cond = [F.col(k) == F.col(f"_c_{k}") for k in CANCEL_KEYS]
@@ -244,6 +245,7 @@ def attach_cancellations(flights: DataFrame, flags: DataFrame) -> DataFrame:
         *flights.columns,
         F.coalesce(F.col("is_cancelled"), F.lit(False)).alias("is_cancelled"),
         F.coalesce(F.col("is_diverted"), F.lit(False)).alias("is_diverted"),
+        *([F.col("_c_FlightDate").isNotNull().alias(matched_col)] if matched_col else []),
     )
 
 

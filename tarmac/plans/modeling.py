@@ -193,9 +193,9 @@ def train_logreg(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def _feature_names(model: PipelineModel) -> list[str]:
     names = []
-    indexers = [s for s in model.stages if hasattr(s, "labelsArray")]
-    for c, idx in zip(M.CATEGORICAL, indexers):
-        names += [f"{c}={v}" for v in idx.labelsArray[0]]
+    indexer = next(s for s in model.stages if hasattr(s, "labelsArray"))
+    for c, labels in zip(M.CATEGORICAL, indexer.labelsArray):
+        names += [f"{c}={v}" for v in labels]
     return names + [f"{c} (scaled)" for c in M.NUMERIC]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarmac.functions import round_half_away, clean_code, clean_name, clean_plain_code, parse_day_of_timestamp_text, parse_iso_date, parse_number
 from tarmac.operators import quality as Q
 from tarmac.operators import staging, warehouse
-from tarmac.operators.columns import AIRPORT_ALIASES, WEATHER_ALIASES, find_alias
+from tarmac.operators.columns import AIRPORT_ALIASES, WEATHER_ALIASES
 from tarmac.plans.pipeline import FlightWarehouse
 from tarmac.sources.workdir import materialize
 
@@ -56,9 +56,9 @@ def check_required_columns(spark: SparkSession, feeds_dir: str) -> DataFrame:
     p = FlightWarehouse(spark, feeds_dir)
     rows = [("flight_feed", c, c in p.flight_feed.columns) for c in FLIGHT_FEED_REQUIRED]
     rows += [("cancel_feed", c, c in p.cancel_feed.columns) for c in staging.CANCEL_KEYS]
-    rows += [("weather_feed", t, find_alias(p.weather_feed.columns, WEATHER_ALIASES[t]) is not None)
+    rows += [("weather_feed", t, not set(WEATHER_ALIASES[t]).isdisjoint(p.weather_feed.columns))
              for t in ("airport_id", "date")]
-    rows += [("airport_feed", "airport_id", find_alias(p.airport_feed.columns, AIRPORT_ALIASES["airport_id"]) is not None)]
+    rows += [("airport_feed", "airport_id", not set(AIRPORT_ALIASES["airport_id"]).isdisjoint(p.airport_feed.columns))]
     staged = {
         "ingest_flights": (p.flights, STAGED_FLIGHT_REQUIRED),
         "ingest_cancelled": (p.flagged_flights, STAGED_FLIGHT_REQUIRED + ("is_cancelled", "is_diverted")),
@@ -91,7 +91,7 @@ def check_not_null(spark: SparkSession, feeds_dir: str) -> DataFrame:
             "station": clean_code(_text("station")).isNull(),
             "time": parse_day_of_timestamp_text(_text("time")).isNull()}),
         Q.null_counts(p.airport_feed, "airport_feed", {"IATA_CODE": clean_code(_text("IATA_CODE")).isNull()}),
-        Q.null_counts(materialize(p.fact_flights), "fact_flights", {c: F.col(c).isNull() for c in FACT_NOT_NULL}),
+        Q.null_counts(p.fact_flights, "fact_flights", {c: F.col(c).isNull() for c in FACT_NOT_NULL}),
     ]
     return Q.union_all(parts)
 

@@ -120,6 +120,8 @@ def test_staging_job_and_parameterised_sql(spark, small_dir):
     report = S.run_staging(spark, small_dir, staged)
     assert report["ingest_flights"]["rows_written"] == S.ingest_flights(spark, small_dir).count()
     assert report["flights_enriched_weather"]["rows_written"] == report["ingest_flights"]["rows_written"]
+    audit = {(r["stage"], r["metric"]): r["value"] for r in S.stage_audit(spark, small_dir).collect()}
+    assert audit == {(stage, metric): report[stage][metric] for stage, metric in audit}
     mart = spark.read.parquet(os.path.join(staged, "fact_delays_daily"))
     assert mart.agg(F.sum("total_flights")).first()[0] == report["ingest_flights"]["rows_written"]
     empty = tempfile.mkdtemp(prefix="warehouse-")
