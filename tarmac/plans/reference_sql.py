@@ -155,7 +155,8 @@ LEFT JOIN airports a ON a.airport_id = f.Dep_Airport"""
 _FACT_ROWS = f"""
 SELECT e.date_id AS flight_date_id, e.Dep_Airport AS dep_airport_id, e.Arr_Airport AS arr_airport_id,
        e.Airline AS airline_id, e.Tail_Number AS tail_number, e.DepTime_label AS dep_time_label,
-       {_round('e.Dep_Delay', 2)} AS dep_delay_min, e.is_cancelled AS cancelled, e.is_diverted AS diverted,
+       {_round('e.Dep_Delay', 2)} AS dep_delay_min, {_round('e.Arr_Delay', 2)} AS arr_delay_min,
+       e.is_cancelled AS cancelled, e.is_diverted AS diverted,
        e.is_delayed_15, e.weather_airport_id,
        {_round('e.Delay_Carrier', 2)} AS carrier_delay_min, {_round('e.Delay_Weather', 2)} AS weather_delay_min,
        {_round('e.Delay_NAS', 2)} AS nas_delay_min, {_round('e.Delay_Security', 2)} AS security_delay_min,
@@ -305,6 +306,13 @@ FROM ({_STAR}) s
 GROUP BY airline_id
 HAVING count(*) >= 200"""
 
+ROUTE_PUNCTUALITY_SQL = f"""
+SELECT dep_airport_id, arr_airport_id, count(*) AS num_flights, avg(CAST(arr_delay_min AS DOUBLE)) AS avg_arr_delay,
+       count(*) FILTER (WHERE arr_delay_min >= 15) AS late_arrivals
+FROM ({_STAR}) s
+WHERE arr_airport_id IS NOT NULL
+GROUP BY dep_airport_id, arr_airport_id"""
+
 AIRLINE_RANKING_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY avg_dep_delay DESC NULLS LAST, airline_id ASC) AS INTEGER) AS rank,
        airline_id, coalesce(airline_name, airline_id) AS airline_display, avg_dep_delay AS metric_value, num_flights

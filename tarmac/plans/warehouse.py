@@ -155,6 +155,27 @@ def create_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return stored_row_counts(spark, warehouse_dir)
 
 
+#: Columns that hold a value in every row.
+REQUIRED_COLUMNS = {
+    "dim_date": ("date_id", "full_date", "year", "month", "day", "day_of_week", "day_name", "week_of_year", "is_weekend"),
+    "dim_airport": ("airport_id",),
+    "dim_airline": ("airline_id",),
+    "dim_weather": ("weather_id", "airport_id", "date_id"),
+    "fact_flights": ("flight_id", "flight_date_id", "dep_airport_id", "airline_id", "cancelled", "diverted", "is_delayed_15"),
+}
+
+
+def stored_columns(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """One row per column of the stored tables, as readers see them, with the table's number of rows."""
+    rows = []
+    for name, required in REQUIRED_COLUMNS.items():
+        table = read_stored(spark, warehouse_dir, name)
+        n = table.count()
+        rows += [(name, column, i, kind, column in required, n) for i, (column, kind) in enumerate(table.dtypes, 1)]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string, "
+                                       "required boolean, row_count bigint")
+
+
 def export_jdbc(spark: SparkSession, warehouse_dir: str, url: str, properties: dict[str, str],
                 mode: str = "overwrite", num_partitions: int = 8) -> None:
     """Copy the stored tables to an external database through Spark's JDBC writer.
