@@ -3,15 +3,16 @@
 Every stage takes ``(spark, docs, tables_dir)`` and works on all that the stage
 before it kept.  :func:`run` writes each stage's result as a Parquet table in
 the shared work folder and reads it again, so a lost executor costs one stage's
-work at most.  Document ids are expected to be unique in the input.
+work at most.  Rows without an id, or that share one, are documents of their own.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.llm import exact_dedup, mixing, pieces, quality_rules, simhash
-from tarmac.llm.batches import read_table
+from tarmac.llm.batches import number_equal_rows, read_table, row_key
 from tarmac.llm.word_cache import tokenizer_file
 from tarmac.sources.workdir import run_dir
 
@@ -24,14 +25,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that is equal but for white space."""
-    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("_row", row_key(*docs.columns))
+    kept = exact_dedup.exact_duplicates(rows, carry=("_row",)).where("kept").select("_row")
+    return _one_of_each(rows, kept).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each SimHash group."""
-    copies = simhash.simhash_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each SimHash group; rows without an id come last."""
+    rows = docs.withColumn("_row", row_key(*docs.columns))
+    # Grouped by row, as texts that share an id need not be alike.
+    groups = simhash.simhash_groups(rows.select(F.col("_row.a").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("a"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = (groups.join(rows.select("doc_id", "_row", "_row.a"), "a").groupBy("component_id").agg(first.alias("_row"))
+            .select("_row"))
+    return _one_of_each(rows, kept).select(docs.columns)
+
+
+def _one_of_each(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row for each ``_row`` in ``kept``, also where equal rows repeat."""
+    return number_equal_rows(rows).where("_nth = 1").join(kept, "_row", "left_semi")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

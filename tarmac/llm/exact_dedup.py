@@ -21,7 +21,7 @@ from tarmac.sources.workdir import materialize
 CHUNKS = r"(?s).{1022,8190}?[bdgkmpvw][aeiou]|.{1,8192}"
 
 
-def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Group documents that are equal but for white space.
 
     Returns one row per document: ``doc_id, keep_id, group_size, kept,
@@ -29,19 +29,20 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     then the one with the smallest id.  NULL texts count as empty, and all
     empty texts are equal.  A NULL id sorts last; rows that share an id are
     separate documents, and if such rows tie for the place one of them stays.
+    The columns in ``carry`` are returned as well, to find such rows again.
     """
     bare = docs.select(
         F.col(key).alias("doc_id"), F.length(text_or_empty(text)).alias("n_points"),
-        F.regexp_replace(text_or_empty(text), f"[{SPACES}]+", "").alias("bare"))
+        F.regexp_replace(text_or_empty(text), f"[{SPACES}]+", "").alias("bare"), *carry)
     cut = bare.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "n_points", F.sha2("bare", 256).alias("text_sha256"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_points", F.sha2("bare", 256).alias("text_sha256"), *carry,
         F.posexplode_outer(F.regexp_extract_all("bare", F.lit(CHUNKS), F.lit(0))).alias("pos", "chunk"))
     chunk = F.coalesce("chunk", F.lit(""))
     # Written once: the row numbers above must not change between the reads below.
     chunks = materialize(cut.select(
         "row", F.coalesce("pos", F.lit(0)).alias("pos"), F.xxhash64(chunk).alias("short"),
         F.unhex(F.sha2(chunk, 256)).alias("digest"),
-        F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct("doc_id", "n_points", "text_sha256")).alias("doc")))
+        F.when(F.coalesce("pos", F.lit(0)) == 0, F.struct("doc_id", "n_points", "text_sha256", *carry)).alias("doc")))
 
     # A short identifier is good if a single digest stands behind it; otherwise the digest itself identifies.
     named = chunks.groupBy("short").agg(
@@ -61,7 +62,7 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     return documents.join(decided, "row", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce("kept", F.lit(True)).alias("kept"), "text_sha256")
+        F.coalesce("kept", F.lit(True)).alias("kept"), "text_sha256", *carry)
 
 
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

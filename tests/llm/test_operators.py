@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tarmac.llm import (
     exact_dedup, line_dedup, mixing, passages, pieces, quality_rules, simhash, token_counts, token_files, vector_search,
 )
@@ -97,6 +98,20 @@ def test_exact_duplicates_of_repeated_rows_keep_one(spark):
         [(hashlib.sha256(b"ab").hexdigest()[:4], 3), (hashlib.sha256(b"c").hexdigest()[:4], 1)])
 
 
+def test_copies_are_dropped_by_row_not_by_id(spark):
+    long, other = (" ".join(f"{c}{i}" for i in range(200)) for c in "vw")
+    docs = spark.createDataFrame(
+        [(1, "a b"), (1, "a b"), (2, "ab"), (3, long), (3, other), (4, long + " "), (None, other), (None, "c"), (None, "d e")],
+        "doc_id long, text string")
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, exact)) == Counter([(1, "a b"), (4, long + " "), (3, other), (None, "c"), (None, "d e")])
+    near = spark.createDataFrame(
+        [(5, long), (5, other), (5, other), (6, long + " x"), (None, other + " x"), (None, "c"), (None, "c")],
+        "doc_id long, text string")
+    got = corpus_pipeline.drop_near_copies(spark, near, "").collect()
+    assert Counter(map(tuple, got)) == Counter([(5, long), (5, other), (None, "c")])
+
+
 def _fingerprint(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
