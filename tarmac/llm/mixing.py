@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import SPACES, read_table, text_or_empty
+from tarmac.llm.batches import SPACES, number_equal_rows, read_table, row_key, text_or_empty
 from tarmac.sources.workdir import materialize
 
 #: Hash ranges per source.  Hashes spread evenly, so a source of any size is cut into small equal parts.
 RANGES = 1 << 14
 WEIGHTS = (3, 1, 2)
+#: Rows equal in these are interchangeable.
+ROW = ("doc_id", "source", "text")
 
 
 def word_count(text: str = "text") -> Column:
@@ -56,16 +58,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
                 seed: int = 17) -> DataFrame:
-    """How many words the mix takes of each document: ``doc_id, size, source_size, target, taken``.
+    """How many words the mix takes of each document: ``doc_id, size, source_size, target, taken, _row``.
 
     ``taken`` counts repeats: with a budget of 1.4 epochs every document is
     taken once and some twice.  Each source's sum is its target, rounded to a
     whole word; the document at the cut is taken in part.  Empty documents
-    take nothing.  Rows that share an id are counted separately and keep
-    stable places, as equal rows are interchangeable.
+    take nothing.  Rows that share an id, or have none, are counted separately
+    and keep stable places, as equal rows are interchangeable; ``_row`` tells
+    them apart.
     """
-    key = F.xxhash64("doc_id", F.lit(seed))
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size"))
+    # Rows without an id are placed by their content, else they would all lie together.
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("_row", F.lit(seed))).otherwise(F.xxhash64("doc_id", F.lit(seed)))
+    sized = materialize(docs.select("doc_id", "source", word_count().alias("size"), row_key(*ROW).alias("_row"))
                         .withColumn("key", key).withColumn("range", F.pmod("key", F.lit(RANGES)).cast("int")))
     targets = source_targets(sized, weights, share, most)
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("words"))
@@ -73,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     before = ranges.select("source", "range", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"))
     placed = before.join(targets, before["source"].eqNullSafe(targets["source"])).select(
         before["source"].alias("s"), F.col("range").alias("r"), "before", "source_size", "target")
-    inside = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size")
+    inside = (Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", "_row")
               .rowsBetween(Window.unboundedPreceding, -1))
     running = sized.withColumn("ahead", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     budget = F.round("target").cast("long")
@@ -82,21 +86,22 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     return (running.join(placed, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r")))
             .select("doc_id", "size", "source_size", "target",
                     (epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest)))
-                    .cast("long").alias("taken")))
+                    .cast("long").alias("taken"), "_row"))
 
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, always whole.
 
     The one document per source that the mix takes in part is rounded to whole
-    copies.  A document without words, or without an id, carries no tokens and is left out.
+    copies.  A document without words carries no tokens and is left out.
     """
-    copies = mixed.where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
+    copies = number_equal_rows(mixed.where("size > 0").select(
+        "_row", F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")))
     names = docs.columns
-    return (docs.join(copies.where("_copies > 0"), "doc_id")
+    return (number_equal_rows(docs.withColumn("_row", row_key(*ROW))).join(copies.where("_copies > 0"), ["_row", "_nth"])
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*names))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the production mix takes of every document."""
-    return mix_sources(read_table(spark, tables_dir, "documents"))
+    return mix_sources(read_table(spark, tables_dir, "documents")).drop("_row")

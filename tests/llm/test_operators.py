@@ -159,6 +159,18 @@ def test_mixing_meets_targets(docs, rows, none):
     assert all(abs(copies[r["doc_id"]] - r["taken"] / r["size"]) <= 0.5 for r in got if r["size"])
 
 
+def test_mix_repeats_each_row_by_its_own_count(spark):
+    texts = [(None, "a b c"), (None, "d e f"), (None, "d e f"), (7, "g h"), (7, "i j k l"), (8, "m"), (None, None)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in texts], "doc_id long, text string, source string")
+    for share in (1.0, 2.0):
+        mixed = mixing.repeat_documents(docs, mixing.mix_sources(docs, share=share))
+        want = Counter({row: n * int(share) for row, n in Counter(texts).items() if row[1]})
+        assert Counter((r["doc_id"], r["text"]) for r in mixed.collect()) == want
+    mixed = mixing.mix_sources(docs, share=1.5).collect()
+    whole = sum(round(r["taken"] / r["size"]) for r in mixed if r["size"])
+    assert mixing.repeat_documents(docs, mixing.mix_sources(docs, share=1.5)).count() == whole
+
+
 def test_repeated_passages(docs, rows, none):
     texts = {r[0]: WORD.findall(r[1] or "") for r in rows}
     seen = Counter(tuple(w[i:i + 35]) for w in texts.values() for i in range(len(w) - 34))
