@@ -2,7 +2,8 @@
 
 Each line is the set of its character shingles.  One hash per shingle, sorted
 into bins, gives a signature; lines that agree in all bins of a band become
-candidates.  Candidates are verified by their exact Jaccard similarity, links
+candidates.  Lines shorter than a shingle are linked only as exact copies, by
+the hash of the whole line, and blank lines always stay.  Candidates are verified by their exact Jaccard similarity, links
 are joined by distributed union-find, and one line per component stays.
 
 Within a band, every line is first compared with one other, the band's head.
@@ -23,22 +24,27 @@ from pyspark.sql import functions as F
 from tarmac.llm.batches import read_table, rows_by_size, text_or_empty
 from tarmac.llm.components import connected_components
 from tarmac.llm.mphf import mix
-from tarmac.llm.word_hashes import BYTE_VALUES, Powers
+from tarmac.llm.word_hashes import BYTE_VALUES, SPACE, Powers
 from tarmac.sources.workdir import materialize, run_dir
 
 #: Bytes in a shingle, bands of a signature and bins in a band: at a similarity of 0.8, 99.7 % of pairs meet.
 SHINGLE, BANDS, BINS = 8, 8, 3
-#: Shorter lines (headings, list marks, blank lines) repeat for good reasons and always stay.
-MIN_BYTES = 24
 _POWERS = Powers(0xC2B2AE3D27D4EB4F)
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def line_signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whole-line hashes and band hashes (lines by bands) of byte ranges at least one shingle long."""
+def line_signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whole-line hashes of byte ranges, and which ranges have band hashes, and these (ranges by bands).
+
+    Bands are made for the first of equal ranges, if it is at least one shingle long.
+    """
     power, inverse = _POWERS.get(data.size + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * power[:-1], dtype=np.uint64)])
     whole = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64), 11)
+    banded = np.zeros(whole.size, bool)
+    banded[np.unique(whole, return_index=True)[1]] = True
+    banded &= end - start >= SHINGLE
+    start, end = start[banded], end[banded]
     count = end - start - SHINGLE + 1
     line = np.repeat(np.arange(start.size), count)
     at = np.arange(line.size) - np.repeat(np.cumsum(count) - count - start, count)
@@ -53,11 +59,11 @@ def line_signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tup
     bands = np.zeros((start.size, BANDS), np.uint64)
     for i in range(BINS):
         bands = mix(bands.ravel() ^ lowest[:, i::BINS].ravel(), 20 + i).reshape(bands.shape)
-    return whole, bands ^ mix(np.arange(BANDS), 30)
+    return whole, banded, bands ^ mix(np.arange(BANDS), 30)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that is long enough: ``doc_id, line, whole, bands`` (empty for copies within a batch)."""
+    """One row per line that is not blank: ``doc_id, line, whole, bands`` (empty for copies within a batch)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for big in batches for part in rows_by_size(big, "text", 1 << 20)):
@@ -66,20 +72,18 @@ def _lines(docs: DataFrame) -> DataFrame:
             breaks = np.flatnonzero(data == 10)
             start, end = np.concatenate([[0], breaks + 1]), np.append(breaks, data.size)
             first_line = np.cumsum([0, *(t.count(b"\n") + 1 for t in texts)])
-            number = np.flatnonzero(end - start >= MIN_BYTES)
+            filled = np.concatenate([[0], np.cumsum(~SPACE[data])])
+            number = np.flatnonzero(filled[end] > filled[start])
             if not number.size:
                 continue
             doc = np.searchsorted(first_line, number, "right") - 1
-            whole, bands = line_signatures(data, start[number], end[number])
-            # Copies of a line within the batch need no bands of their own.
-            first = np.zeros(whole.size, bool)
-            first[np.unique(whole, return_index=True)[1]] = True
-            sizes = np.where(first, BANDS, 0)
+            whole, banded, bands = line_signatures(data, start[number], end[number])
+            sizes = np.where(banded, BANDS, 0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array((number - first_line[doc]).astype(np.int32)),
                  pa.array(whole.view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
-                                          pa.array(bands[first].ravel().view(np.int64)))],
+                                          pa.array(bands.ravel().view(np.int64)))],
                 names=["doc_id", "line", "whole", "bands"])
 
     return docs.mapInArrow(run, "doc_id long, line int, whole long, bands array<long>")
@@ -110,8 +114,8 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     Returns ``doc_id, n_lines, removed`` (line numbers from 0, in order) for
     every row.  Of a component of similar lines, the one with the smallest
-    document id and line number among the copies of one text stays.  Lines
-    under ``MIN_BYTES`` bytes always stay.  NULL texts count as empty, which is
+    document id and line number among the copies of one text stays.  Blank
+    lines always stay.  NULL texts count as empty, which is
     one line.  Rows without an id, or that share one, are reported with the
     lines removed under that id.
     """

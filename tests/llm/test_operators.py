@@ -190,10 +190,19 @@ def test_repeated_lines_leave_one_of_each_kind(spark, none):
     texts = [line + "\nshort", "short\n" + line, line.replace("5", "4", 1), "else " * 9, None, "", line[::-1]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: (r["n_lines"], r["removed"]) for r in line_dedup.repeated_lines(docs).collect()}
-    assert got == {0: (2, []), 1: (2, [1]), 2: (1, [0]), 3: (1, []), 4: (1, []), 5: (1, []), 6: (1, [])}
+    assert got == {0: (2, []), 1: (2, [0, 1]), 2: (1, [0]), 3: (1, []), 4: (1, []), 5: (1, []), 6: (1, [])}
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_short_lines_repeat_too_but_blank_lines_stay(spark):
+    texts = ["All rights reserved.\n\n* a", "x\n\nAll rights reserved.\n \t\r", "All rights reserved!\n* a\n\n* b", "版权所有\n版权所有"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs)
+    assert {r["doc_id"]: r["removed"] for r in found.collect()} == {0: [], 1: [2], 2: [0, 1], 3: [1]}
+    clean = {r["doc_id"]: r["text"] for r in line_dedup.without_lines(docs, found).collect()}
+    assert clean == {0: texts[0], 1: "x\n\n \t\r", 2: "\n* b", 3: "版权所有"}
+
+
 def test_pieces_match_the_original_library(docs, rows, none):
     import sentencepiece
     path = tokenizer_file("piece_bpe_32k.model")
