@@ -2,9 +2,10 @@
 
 Each line is the set of its character shingles.  One hash per shingle, sorted
 into bins, gives a signature; lines that agree in all bins of a band become
-candidates.  Lines shorter than a shingle are linked only as exact copies, by
-the hash of the whole line, and blank lines always stay.  Candidates are verified by their exact Jaccard similarity, links
-are joined by distributed union-find, and one line per component stays.
+candidates.  Candidates are verified by their exact Jaccard similarity, links
+are joined by distributed union-find, and one line per component stays.  Lines
+shorter than a shingle are linked as exact copies only, by the hash of the
+whole line.  Blank lines always stay.
 
 Within a band, every line is first compared with one other, the band's head.
 Only lines that no link connects to their head go on to be compared with the
@@ -18,10 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm.batches import read_table, rows_by_size, text_or_empty
+from tarmac.llm.batches import number_equal_rows, read_table, rows_by_size, text_or_empty
 from tarmac.llm.components import connected_components
 from tarmac.llm.mphf import mix
 from tarmac.llm.word_hashes import BYTE_VALUES, SPACE, Powers
@@ -29,6 +30,8 @@ from tarmac.sources.workdir import materialize, run_dir
 
 #: Bytes in a shingle, bands of a signature and bins in a band: at a similarity of 0.8, 99.7 % of pairs meet.
 SHINGLE, BANDS, BINS = 8, 8, 3
+#: Id and text together tell rows apart; rows equal in both are copies of one another.
+ROW = ("id", "text_key")
 _POWERS = Powers(0xC2B2AE3D27D4EB4F)
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -62,8 +65,16 @@ def line_signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tup
     return whole, banded, bands ^ mix(np.arange(BANDS), 30)
 
 
+def _id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id")
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty()).alias("text_key")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line that is not blank: ``doc_id, line, whole, bands`` (empty for copies within a batch)."""
+    """One row per line that is not blank: row key, ``line, whole, bands`` (empty for copies within a batch)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for big in batches for part in rows_by_size(big, "text", 1 << 20)):
@@ -79,14 +90,15 @@ def _lines(docs: DataFrame) -> DataFrame:
             doc = np.searchsorted(first_line, number, "right") - 1
             whole, banded, bands = line_signatures(data, start[number], end[number])
             sizes = np.where(banded, BANDS, 0)
+            rows = pa.array(doc)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(doc)), pa.array((number - first_line[doc]).astype(np.int32)),
+                [*(batch.column(c).take(rows) for c in ROW), pa.array((number - first_line[doc]).astype(np.int32)),
                  pa.array(whole.view(np.int64)),
                  pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
                                           pa.array(bands.ravel().view(np.int64)))],
-                names=["doc_id", "line", "whole", "bands"])
+                names=[*ROW, "line", "whole", "bands"])
 
-    return docs.mapInArrow(run, "doc_id long, line int, whole long, bands array<long>")
+    return docs.select(*ROW, "text").mapInArrow(run, "id long, text_key long, line int, whole long, bands array<long>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -112,15 +124,16 @@ def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Find the lines of each document that nearly repeat a line that stays.
 
-    Returns ``doc_id, n_lines, removed`` (line numbers from 0, in order) for
-    every row.  Of a component of similar lines, the one with the smallest
-    document id and line number among the copies of one text stays.  Blank
-    lines always stay.  NULL texts count as empty, which is
-    one line.  Rows without an id, or that share one, are reported with the
-    lines removed under that id.
+    Returns ``doc_id, n_lines, removed, text_key, copy`` for every row, where
+    ``removed`` has line numbers from 0, in order.  Of a component of similar
+    lines, the one with the smallest document id and line number among the
+    copies of one text stays.  Blank lines always stay.  NULL texts count as
+    empty, which is one line.  Rows that share an id, or have none, are
+    documents of their own, told apart by ``text_key``; ``copy`` counts rows
+    equal in id and text from 1, and only the first can keep lines.
     """
     spark = docs.sparkSession
-    base = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), text_or_empty().alias("text"))
+    base = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _id(), _text_key(), text_or_empty().alias("text"))
     folder = run_dir(spark, "lines")
     _lines(base).write.parquet(folder)
     lines = spark.read.parquet(folder)
@@ -137,11 +150,14 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     # Texts of all lines that met another one, read once from the first document that holds each.
     asked = met.select(F.col("node").alias("whole")).distinct()
-    places = (lines.join(asked, "whole").groupBy("whole").agg(F.min(F.struct("doc_id", "line")).alias("p"))
+    places = (lines.join(asked, "whole").groupBy("whole").agg(F.min(F.struct(*ROW, "line")).alias("p"))
               .select("whole", "p.*"))
-    texts = materialize(base.join(places.groupBy("doc_id").agg(F.collect_list(F.struct("line", "whole")).alias("want")), "doc_id")
+    wanted = places.groupBy(*ROW).agg(F.collect_list(F.struct("line", "whole")).alias("want"))
+    # Equal rows give the same lines again.
+    texts = materialize(base.join(wanted, list(ROW))
                         .select(F.split("text", "\n").alias("lines"), F.explode("want").alias("w"))
-                        .select(F.col("w.whole").alias("node"), F.element_at("lines", F.col("w.line") + 1).alias("text")))
+                        .select(F.col("w.whole").alias("node"), F.element_at("lines", F.col("w.line") + 1).alias("text"))
+                        .dropDuplicates(["node"]))
     checked = materialize(_similar(pairs, texts, least))
     links = checked.where("near").select("a", "b")
     part = materialize(connected_components(links))
@@ -155,23 +171,31 @@ def repeated_lines(docs: DataFrame, least: float = 0.8) -> DataFrame:
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     found = connected_components(links.union(_similar(rest, texts, least).where("near").select("a", "b")))
 
-    named = lines.select("doc_id", "line", "whole").join(found.toDF("whole", "component"), "whole", "left").select(
-        "doc_id", "line", F.coalesce("component", "whole").alias("component"))
-    stays = named.groupBy("component").agg(F.min(F.struct("doc_id", "line")).alias("stays"), F.count(F.lit(1)).alias("n"))
-    removed = (named.join(stays.where("n > 1"), "component").where(F.struct("doc_id", "line") != F.col("stays"))
-               .groupBy("doc_id").agg(F.array_sort(F.collect_set("line")).alias("removed")))
-    counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                          (F.regexp_count(text_or_empty(), F.lit("\n")) + 1).alias("n_lines"))
-    return counted.join(removed.withColumnRenamed("doc_id", "d"), F.coalesce("doc_id", F.lit(-1)) == F.col("d"), "left").select(
-        "doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+    named = lines.select(*ROW, "line", "whole").join(found.toDF("whole", "component"), "whole", "left").select(
+        *ROW, "line", F.coalesce("component", "whole").alias("component"))
+    place = F.struct("id", "line", "text_key")
+    stays = named.groupBy("component").agg(F.min(place).alias("stays"), F.count(F.lit(1)).alias("n"))
+    removed = (named.join(stays.where("n > 1"), "component").where(place != F.col("stays"))
+               .groupBy(*ROW).agg(F.array_sort(F.collect_set("line")).alias("removed")))
+    counted = materialize(base.select("doc_id", *ROW, (F.regexp_count("text", F.lit("\n")) + 1).alias("n_lines"))
+                          .groupBy("doc_id", *ROW, "n_lines").agg(F.count(F.lit(1)).cast("int").alias("copies")))
+    # Every line of a further copy repeats one of the first.
+    filled = (lines.join(counted.where("copies > 1").select(*ROW), list(ROW))
+              .groupBy(*ROW).agg(F.array_sort(F.collect_set("line")).alias("filled")))
+    gone = F.when(F.col("copy") == 1, F.col("removed")).otherwise(F.col("filled"))
+    return (counted.join(removed, list(ROW), "left").join(filled, list(ROW), "left")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select("doc_id", "n_lines", F.coalesce(gone, F.array().cast("array<int>")).alias("removed"), "text_key", "copy"))
 
 
 def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """``docs`` with the lines that :func:`repeated_lines` lists taken out of ``text``."""
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("removed"), i))
-    return docs.join(removed.select("doc_id", "removed"), "doc_id").withColumn("text", F.array_join(kept, "\n")).select(docs.columns)
+    found = removed.select(F.struct(_id(), "text_key").alias("_row"), F.col("copy").alias("_nth"), F.col("removed").alias("_gone"))
+    rows = number_equal_rows(docs.withColumn("_row", F.struct(_id(), _text_key())))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("_gone"), i))
+    return rows.join(found, ["_row", "_nth"]).withColumn("text", F.array_join(kept, "\n")).select(docs.columns)
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate lines of all documents."""
-    return repeated_lines(read_table(spark, tables_dir, "documents"))
+    return repeated_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "n_lines", "removed")

@@ -203,6 +203,17 @@ def test_short_lines_repeat_too_but_blank_lines_stay(spark):
     assert clean == {0: texts[0], 1: "x\n\n \t\r", 2: "\n* b", 3: "版权所有"}
 
 
+def test_lines_of_rows_without_or_with_the_same_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(20)) for c in "pqr")
+    texts = [(None, one), (None, f"{two}\n{three}\n{one}"), (4, f"{two}\n\nlast"), (4, "other"), (6, "same\n\nrow"), (6, "same\n\nrow")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs)
+    got = Counter((r["doc_id"], r["n_lines"], tuple(r["removed"])) for r in found.collect())
+    assert got == Counter([(None, 1, ()), (None, 3, (2,)), (4, 3, (0,)), (4, 1, ()), (6, 3, ()), (6, 3, (0, 2))])
+    clean = Counter(map(tuple, line_dedup.without_lines(docs, found).collect()))
+    assert clean == Counter([(None, one), (None, f"{two}\n{three}"), (4, "\nlast"), (4, "other"), (6, "same\n\nrow"), (6, "")])
+
+
 def test_pieces_match_the_original_library(docs, rows, none):
     import sentencepiece
     path = tokenizer_file("piece_bpe_32k.model")
