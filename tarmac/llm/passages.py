@@ -1,10 +1,9 @@
 """Removal of word passages that occur more than once in a corpus.
 
 Every window of ``WINDOW`` words is checked against all others, however far
-apart, by relative Lempel-Ziv parsing.  A window's anchor is the smallest hash
-among its short word groups; neighbouring windows with the same anchor form a
-factor, and equal text gives equal factors wherever it stands.  All factors of
-the corpus are the reference, indexed in blocks by anchor:
+apart, by hashes.  A window's anchor is the smallest hash among its short word
+groups; neighbouring windows with the same anchor form a factor, and equal text
+gives equal factors wherever it stands.  Factors are grouped by anchor:
 
 * A factor that occurs again as a whole marks all its windows as repeated.
 * A factor whose anchor occurs elsewhere in other surroundings lies at the
