@@ -6,7 +6,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tarmac.plans import anomalies, modeling, staging, warehouse
+from tarmac.plans import anomalies, increments, modeling, staging, warehouse
 
 
 def arguments() -> argparse.ArgumentParser:
@@ -20,6 +20,8 @@ def arguments() -> argparse.ArgumentParser:
         return found
 
     job("stage", "write all staged tables and marts").add_argument("staged_dir")
+    job("add", "load the batches that the warehouse lacks").add_argument("warehouse_dir")
+    job("score", "score all flights with the saved model").add_argument("scores_dir")
     job("load", "check and reload the warehouse").add_argument("warehouse_dir")
     spikes = job("spikes", "days on which an airport's delays stand out")
     spikes.add_argument("--airport", help="default: the busiest")
@@ -42,6 +44,10 @@ def main(argv: list[str] | None = None) -> None:
             print(stage, *(f"{name}={value}" for name, value in counts.items()))
     elif args.job == "load":
         warehouse.load_warehouse(spark, args.feeds_dir, args.warehouse_dir).show(truncate=False)
+    elif args.job == "add":
+        increments.incremental_load(spark, args.feeds_dir, args.warehouse_dir).orderBy("batch_start").show(truncate=False)
+    elif args.job == "score":
+        print(modeling.write_scores(spark, args.feeds_dir, args.scores_dir).count(), "flights scored")
     elif args.job == "spikes":
         anomalies.anomaly_preview(spark, args.feeds_dir, airport=args.airport, start=args.start, end=args.end,
                                   threshold=args.threshold).show(truncate=False)

@@ -65,11 +65,11 @@ def congestion(rows: DataFrame, out_col: str = "num_departures_same_slot_airport
     return rows.join(right, cond, "left").drop(*[f"_s_{k}" for k in keys])
 
 
-def prepare_features(training: DataFrame) -> DataFrame:
-    """Complete training rows (no NULL model input or label) with congestion counted over them."""
+def prepare_features(training: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Complete training rows (no NULL model input or label) with congestion counted over them; ``carry`` names columns to keep."""
     needed = [c for c in CATEGORICAL + ("tavg", "prcp", "wspd", LABEL)]
     complete = training.na.drop(subset=needed)
-    return congestion(complete).select(*FEATURE_COLUMNS)
+    return congestion(complete).select(*FEATURE_COLUMNS, *carry)
 
 
 def split_quotas(rows: DataFrame, test_size: float = 0.2):
@@ -161,7 +161,10 @@ def fit(train: DataFrame, max_iter: int = 1000) -> PipelineModel:
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no training rows")
-    return build_pipeline(numeric_stats(train), 1.0 / n_train, max_iter).fit(train)
+    model = build_pipeline(numeric_stats(train), 1.0 / n_train, max_iter).fit(train)
+    # The training summary holds the session, which cannot be sent to executors once an Observation was used in it.
+    model.stages[-1]._java_obj.setSummary(train.sparkSession._jvm.scala.Option.apply(None))
+    return model
 
 
 def score(model: PipelineModel, rows: DataFrame, keep=("flight_id", LABEL)) -> DataFrame:

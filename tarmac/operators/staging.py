@@ -89,14 +89,14 @@ def clip_delays(df: DataFrame, columns=DELAY_COLUMNS) -> DataFrame:
     return df.withColumns({c: F.when(F.col(c) < 0, F.lit(0.0)).otherwise(F.col(c)) for c in columns if c in df.columns})
 
 
+def complete_flights(feed: DataFrame) -> DataFrame:
+    """Parsed flight rows with all required fields; repeats are still there and delays may be negative."""
+    return conform_flight_feed(feed).transform(parse_flights).transform(drop_missing_keys)
+
+
 def clean_flights(feed: DataFrame) -> DataFrame:
     """Staged flights: parse, drop incomplete rows, drop repeats, derive the hour, clip delays (in that order)."""
-    return (conform_flight_feed(feed)
-            .transform(parse_flights)
-            .transform(drop_missing_keys)
-            .transform(drop_repeats)
-            .transform(add_departure_hour)
-            .transform(clip_delays))
+    return complete_flights(feed).transform(drop_repeats).transform(add_departure_hour).transform(clip_delays)
 
 
 REJECT_COLUMNS = ("FlightDate", "Airline", "Dep_Airport", "Arr_Airport", "Tail_Number", "Dep_Delay", "received_at")
@@ -135,6 +135,12 @@ def with_file_order(raw: DataFrame, order_col: str) -> DataFrame:
     return raw.withColumn(order_col, F.monotonically_increasing_id())
 
 
+def airport_codes(raw: DataFrame) -> DataFrame:
+    """The cleaned code of each airport listing, NULL where it is blank."""
+    mapped, _ = map_columns(raw, {"airport_id": AIRPORT_ALIASES["airport_id"]}, required=["airport_id"], source="airport feed")
+    return mapped.select(clean_plain_code(F.col("airport_id").cast("string")).alias("airport_id"))
+
+
 def clean_airports(raw: DataFrame, order_col: str = "feed_line") -> DataFrame:
     """Staged airports: one row per normalised code, first listing wins, coordinates parsed."""
     raw = with_file_order(raw, order_col)
@@ -155,8 +161,8 @@ def clean_airports(raw: DataFrame, order_col: str = "feed_line") -> DataFrame:
 
 # --------------------------------------------------------------------------- weather
 
-def parse_weather(raw: DataFrame) -> DataFrame:
-    """Weather readings with mapped names, clean keys and numeric measures (NaN as NULL)."""
+def parse_weather(raw: DataFrame, keep_incomplete: bool = False) -> DataFrame:
+    """Weather readings with mapped names, clean keys and numeric measures (NaN as NULL); those without a key are dropped."""
     mapped, _ = map_columns(raw, WEATHER_ALIASES, required=["airport_id", "date"], source="weather feed")
     cols = [clean_plain_code(F.col("airport_id").cast("string")).alias("airport_id")]
     date_type = mapped.schema["date"].dataType
@@ -169,7 +175,8 @@ def parse_weather(raw: DataFrame) -> DataFrame:
             cols.append(to_double(m, mapped.schema[m].dataType).alias(m))
         else:
             cols.append(F.lit(None).cast("double").alias(m))
-    return mapped.select(*cols).na.drop(subset=["airport_id", "date"])
+    readings = mapped.select(*cols)
+    return readings if keep_incomplete else readings.na.drop(subset=["airport_id", "date"])
 
 
 def weather_daily(readings: DataFrame) -> DataFrame:
@@ -214,13 +221,14 @@ def clean_cancellations(raw: DataFrame, order_col: str = "feed_line") -> DataFra
     return first_by_order(parsed, list(CANCEL_KEYS), order_col)
 
 
-def decode_flags(kept: DataFrame) -> DataFrame:
+def decode_flags(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Boolean ``is_cancelled`` / ``is_diverted`` from the kept cancellation rows.
 
     The reading mode is decided per column over all kept rows: when any value
     reads as a number the column is numeric (non-zero is true), otherwise it
     is text (1, y, yes, true, t).  Both modes come from one scalar aggregate,
     evaluated by Spark as a scalar subquery, so nothing is collected by hand.
+    ``carry`` names further columns to keep, which come first.
     """
     modes = kept.select(F.struct(
         *[F.coalesce(F.bool_or(reads_as_number(src)), F.lit(False)).alias(src) for src in ("Cancelled", "Diverted")]
@@ -228,7 +236,7 @@ def decode_flags(kept: DataFrame) -> DataFrame:
     out = {}
     for src, target in (("Cancelled", "is_cancelled"), ("Diverted", "is_diverted")):
         out[target] = F.when(modes[src], flag_from_number(src)).otherwise(flag_from_text(src))
-    return kept.select(*CANCEL_KEYS, *[v.alias(k) for k, v in out.items()])
+    return kept.select(*carry, *CANCEL_KEYS, *[v.alias(k) for k, v in out.items()])
 
 
 def attach_cancellations(flights: DataFrame, flags: DataFrame, matched_col: str | None = None) -> DataFrame:

@@ -124,8 +124,7 @@ def fact_values(enriched_keyed: DataFrame) -> DataFrame:
 def fact_flights(values: DataFrame, buckets: int | None = None) -> DataFrame:
     """Flight fact with dense ``flight_id`` and decimal measures.
 
-    Rows are spread over ``buckets`` (by default sized from the input
-    estimate) by a hash of all their columns, so even a key holding a third
+    Rows are spread over ``buckets`` by a hash of all their columns, so even a key holding a third
     of all flights is numbered by many tasks.
     """
     buckets = buckets or DEFAULT_BUCKETS

@@ -224,3 +224,29 @@ def score_scenarios(spark: SparkSession, feeds_dir: str, path: str | None = None
     model = M.load_model(spark, path or model_dir(spark, feeds_dir))
     scenarios = read_feed(spark, feeds_dir, "delay_scenarios", ["scenario_id"])
     return M.score_scenarios(model, scenarios)
+
+
+def backtest_model(spark: SparkSession, feeds_dir: str, max_iter: int = 1000) -> DataFrame:
+    """Fit on all flights before each calendar quarter and score the quarter's own: one row of metrics per quarter.
+
+    This is how the model is used: it never sees flights later than those it
+    scores.  Each fit is a new one, and the saved model stays as it is.
+    """
+    training = M.training_table(model_fact(p := FlightWarehouse(spark, feeds_dir)), p.dim_weather, p.dim_date)
+    day = F.to_date(F.col("flight_date_id").cast("string"), "yyyyMMdd")
+    rows = materialize(M.prepare_features(training, carry=("flight_date_id",)).withColumn("quarter", F.trunc(day, "quarter")))
+    sizes = dict(sorted(map(tuple, rows.groupBy("quarter").count().collect())))
+    found = []
+    for quarter in list(sizes)[1:]:
+        model = M.fit(rows.where(F.col("quarter") < F.lit(quarter)), max_iter)
+        m = _metrics_row(materialize(M.score(model, rows.where(F.col("quarter") == F.lit(quarter)))))
+        n_train = sum(n for q, n in sizes.items() if q < quarter)
+        found.append((quarter, n_train, sizes[quarter], m["accuracy"], m["precision"], m["recall"], m["roc_auc"]))
+    return spark.createDataFrame(found, "quarter_start date, n_train bigint, n_valid bigint, accuracy double, precision double, "
+                                        "recall double, roc_auc double")
+
+
+def write_scores(spark: SparkSession, feeds_dir: str, scores_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score all flights with the saved model and replace the table of scores at ``scores_dir``; returns that table."""
+    replace_table(score_all_flights(spark, feeds_dir, model_path), scores_dir)
+    return spark.read.parquet(scores_dir)

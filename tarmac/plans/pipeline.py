@@ -25,8 +25,7 @@ class FlightWarehouse:
     """Lazy stages of the flight pipeline over the feeds in ``feeds_dir``.
 
     ``buckets`` fixes the number of buckets used to number surrogate keys
-    (see :mod:`tarmac.operators.numbering`); by default it follows the
-    estimated input size.
+    (see :mod:`tarmac.operators.numbering`); by default it is constant.
     """
 
     def __init__(self, spark: SparkSession, feeds_dir: str, buckets: int | None = None):
@@ -54,6 +53,11 @@ class FlightWarehouse:
         return read_feed(self.spark, self.feeds_dir, "airport_feed", keep_source_columns=True)
 
     # ------------------------------------------------------------------ staged tables
+    @cached_property
+    def complete_flights(self) -> DataFrame:
+        """Parsed flight rows before repeats are removed: enough for days, names and keys, and without a shuffle."""
+        return staging.complete_flights(self.flight_feed)
+
     @cached_property
     def flights(self) -> DataFrame:
         """Staged flights (cleaned, deduplicated, clipped)."""
@@ -102,8 +106,7 @@ class FlightWarehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        # Enrichment keeps every staged flight, so the staged flights carry the same days.
-        return warehouse.dim_date(self.flights)
+        return warehouse.dim_date(self.complete_flights)
 
     @cached_property
     def dim_airport(self) -> DataFrame:
@@ -111,7 +114,7 @@ class FlightWarehouse:
 
     @cached_property
     def dim_airline(self) -> DataFrame:
-        return warehouse.dim_airline(self.flights)
+        return warehouse.dim_airline(self.complete_flights)
 
     @cached_property
     def dim_weather(self) -> DataFrame:

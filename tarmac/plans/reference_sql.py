@@ -604,3 +604,37 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join([
     _orphans("dim_weather.airport_id", "dim_airport.airport_id", _WEATHER_KEYS, "airport_id", _AIRPORT_KEYS),
     _orphans("dim_weather.date_id", "dim_date.date_id", _WEATHER_KEYS, "date_id", _DATE_KEYS),
 ])
+
+_DEPARTURES = f"""
+SELECT Dep_Airport AS airport_id, {_round('Dep_Delay', 2)} AS delay,
+       count(*) OVER (PARTITION BY Dep_Airport ORDER BY {_round('Dep_Delay', 2)}) AS up_to,
+       count(*) OVER (PARTITION BY Dep_Airport) AS total
+FROM ({_STAGED_FLIGHTS}) s WHERE Dep_Delay IS NOT NULL"""
+
+DELAY_PERCENTILES_SQL = f"""
+SELECT airport_id, count(*) AS num_flights,
+       {", ".join(f"min(delay) FILTER (up_to * 100 >= total * {p}) AS p{p}" for p in (50, 90, 95, 99))}, max(delay) AS max_delay
+FROM ({_DEPARTURES}) d GROUP BY airport_id"""
+
+DELAY_PROPAGATION_SQL = f"""
+WITH flights AS (
+  SELECT Tail_Number, FlightDate, Airline, Dep_Delay >= 15 AS late,
+         ((DepTime // 100 * 60 + DepTime % 100 - Dep_Delay) % 1440 + 1440) % 1440 AS minute
+  FROM (SELECT DISTINCT * FROM ({_PARSED_FLIGHTS}) p
+        WHERE FlightDate IS NOT NULL AND Dep_Airport IS NOT NULL AND Airline IS NOT NULL) d
+  WHERE Tail_Number IS NOT NULL AND Dep_Delay IS NOT NULL AND DepTime BETWEEN 0 AND 2400 AND DepTime % 100 < 60),
+before AS (
+  SELECT f.Airline, f.late, (SELECT arg_max(m.late, m.minute) FROM (
+           SELECT minute, bool_or(late) AS late FROM flights g
+           WHERE g.Tail_Number = f.Tail_Number AND g.FlightDate = f.FlightDate AND g.minute < f.minute GROUP BY minute) m) AS after
+  FROM flights f)
+SELECT Airline, count(*) FILTER (after) AS after_late, count(*) FILTER (after AND late) AS late_after_late,
+       count(*) FILTER (NOT after) AS after_on_time, count(*) FILTER (NOT after AND late) AS late_after_on_time
+FROM before WHERE after IS NOT NULL GROUP BY Airline"""
+
+UNLISTED_CANCELLATIONS_SQL = f"""
+WITH kept AS ({_KEPT_CANCELLATIONS})
+SELECT feed_line, FlightDate, Airline, Dep_Airport, Tail_Number, {_flag('Cancelled')} AS is_cancelled, {_flag('Diverted')} AS is_diverted
+FROM kept k WHERE NOT EXISTS (
+  SELECT 1 FROM ({_STAGED_FLIGHTS}) s WHERE s.FlightDate = k.FlightDate AND s.Airline = k.Airline
+    AND s.Dep_Airport = k.Dep_Airport AND s.Tail_Number = k.Tail_Number)"""

@@ -7,9 +7,12 @@ they never use ``flight_id``, and skipping the numbering saves a pass.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.functions import round_half_away
+from tarmac.operators import punctuality, staging
 from tarmac.operators import reports as R
-from tarmac.plans.pipeline import warehouse_source
+from tarmac.plans.pipeline import FlightWarehouse, warehouse_source
 
 
 def delay_overview(spark: SparkSession, feeds_dir: str, start=None, end=None, airport=None,
@@ -107,3 +110,26 @@ def delay_causes_by_airline(spark: SparkSession, feeds_dir: str, start=None, end
     """Arrival-delay minutes by cause per airline with their shares."""
     p = warehouse_source(spark, feeds_dir, warehouse_dir)
     return R.delay_causes_by_airline(p.fact_rows, p.dim_date, start, end, airport)
+
+
+def delay_percentiles(spark: SparkSession, feeds_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Median and high percentiles of single departure delays per airport."""
+    if warehouse_dir:
+        return punctuality.delay_percentiles(warehouse_source(spark, feeds_dir, warehouse_dir).fact_flights)
+    # The staged flights hold all that is needed, so nothing is joined to them.
+    return punctuality.delay_percentiles(FlightWarehouse(spark, feeds_dir).flights.select(
+        F.col("Dep_Airport").alias("dep_airport_id"), round_half_away("Dep_Delay", 2).cast("decimal(6,2)").alias("dep_delay_min")))
+
+
+def delay_propagation(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """How often each airline's flights leave late after a late or an on-time departure of the same aircraft."""
+    return punctuality.delay_propagation(staging.drop_repeats(FlightWarehouse(spark, feeds_dir).complete_flights))
+
+
+def unlisted_cancellations(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Reported cancellations and diversions whose flight the main feed does not list."""
+    p = FlightWarehouse(spark, feeds_dir)
+    reported = staging.decode_flags(p.cancellations, carry=("feed_line",))
+    flights = p.complete_flights.select(*staging.CANCEL_KEYS).distinct()
+    return reported.join(flights, list(staging.CANCEL_KEYS), "left_anti").select(
+        "feed_line", "FlightDate", "Airline", "Dep_Airport", "Tail_Number", "is_cancelled", "is_diverted")

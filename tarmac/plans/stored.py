@@ -10,13 +10,10 @@ airport or airline filters are pushed into the Parquet scan.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sources.sinks import table_exists
-
 
 class StoredWarehouse:
     """The tables under ``warehouse_dir`` as written by the checked load."""
@@ -28,8 +25,6 @@ class StoredWarehouse:
     def _table(self, name: str) -> DataFrame:
         from tarmac.plans.warehouse import read_stored
 
-        if not table_exists(self.spark, os.path.join(self.warehouse_dir, name)):
-            raise FileNotFoundError(f"no stored table {name} in {self.warehouse_dir}")
         return read_stored(self.spark, self.warehouse_dir, name)
 
     @cached_property

@@ -1,8 +1,13 @@
-"""Warehouse jobs: the dimension and fact tables, the checked full reload."""
+"""Warehouse jobs: the dimension and fact tables, the checked full reload.
+
+A stored warehouse is a :mod:`store <tarmac.sources.versions>`: its five tables
+change together, by one switch of a pointer file.
+"""
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.plans import quality
 from tarmac.plans.pipeline import FlightWarehouse
 from tarmac.sources.sinks import replace_table
+from tarmac.sources.versions import current_parts, new_part, publish
 from tarmac.sources.workdir import materialize, shared_dir
 
 WAREHOUSE_TABLES = ("dim_date", "dim_airport", "dim_airline", "dim_weather", "fact_flights")
@@ -34,7 +40,12 @@ WAREHOUSE_SCHEMAS = {
 
 def read_stored(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     """A stored warehouse table read with its declared schema (an empty table has no data files)."""
-    return spark.read.schema(WAREHOUSE_SCHEMAS[name]).parquet(os.path.join(warehouse_dir, name))
+    parts = current_parts(spark, warehouse_dir)
+    if not parts:
+        raise FileNotFoundError(f"no warehouse in {warehouse_dir}")
+    reader = spark.read.schema(WAREHOUSE_SCHEMAS[name])
+    # Read one by one, as each part is partitioned by day on its own.
+    return reduce(DataFrame.unionByName, [reader.parquet(os.path.join(part, name)) for part in parts])
 
 
 def dim_date(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -71,7 +82,8 @@ def default_warehouse_dir(spark: SparkSession, feeds_dir: str) -> str:
     return shared_dir(spark, "warehouse", os.path.abspath(feeds_dir) if "://" not in feeds_dir else feeds_dir)
 
 
-def _refuse_on(violations: DataFrame) -> None:
+def refuse_on(violations: DataFrame) -> None:
+    """Raise an error that lists the violations, if there are any."""
     bad = [r for r in violations.where(F.col("violations") > 0).collect()]
     if bad:
         detail = "; ".join(f"{r['table_name']}.{r['column_name']}: {r['violations']}" for r in bad)
@@ -88,22 +100,22 @@ def build_checked_tables(p: FlightWarehouse) -> dict[str, DataFrame]:
     a lost executor does not force a rerun from the feeds.  Only the small
     violation summaries reach the driver.
     """
-    _refuse_on(quality.type_bounds(p))
+    refuse_on(quality.type_bounds(p))
     tables = p.tables()
     tables["fact_flights"] = materialize(tables["fact_flights"])
-    _refuse_on(quality.warehouse_violations(tables))
+    refuse_on(quality.warehouse_violations(tables))
     return tables
 
 
-def write_tables(tables: dict[str, DataFrame], warehouse_dir: str) -> None:
-    """Replace each table's content (overwrite commit per table).
+def write_part(tables: dict[str, DataFrame], part: str) -> None:
+    """Write rows of all tables to a new part of a warehouse, which stays unseen until it is published.
 
     The fact is partitioned by its day key, so stored-warehouse reports prune
     whole days; within a day, files are sorted by airport and airline so
     Parquet statistics let equality filters skip row groups.
     """
     for name in WAREHOUSE_TABLES:
-        path = os.path.join(warehouse_dir, name)
+        path = os.path.join(part, name)
         if name == "fact_flights":
             # rebalance: AQE splits a day that holds a large share of the flights into several writers.
             fact = tables[name].hint("rebalance", "flight_date_id").sortWithinPartitions(
@@ -113,6 +125,13 @@ def write_tables(tables: dict[str, DataFrame], warehouse_dir: str) -> None:
             replace_table(tables[name], path)
 
 
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame], warehouse_dir: str) -> None:
+    """Replace the content of all five tables in one step."""
+    part = new_part(warehouse_dir)
+    write_part(tables, part)
+    publish(spark, warehouse_dir, [part])
+
+
 def stored_row_counts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """(table_name, row_count) of the stored tables, counted from storage."""
     parts = [read_stored(spark, warehouse_dir, n).select(
@@ -127,13 +146,14 @@ def load_warehouse(spark: SparkSession, feeds_dir: str, warehouse_dir: str | Non
     """Fully reload the star schema after checking it; returns rows stored per table.
 
     Checks run before any write; on a violation nothing is written and the
-    previous tables stay.  Surrogate keys restart at 1 on every load, and
-    every table is replaced as a whole, so a rerun (also after a run that
-    stopped part-way) leaves the same tables as one clean load.
+    previous tables stay.  Surrogate keys restart at 1 on every load.  The new
+    tables replace the old ones all at once when all are written, so a load
+    that stops at any point leaves the old tables, and a rerun the same tables
+    as one clean load.
     """
     warehouse_dir = warehouse_dir or default_warehouse_dir(spark, feeds_dir)
     tables = build_checked_tables(FlightWarehouse(spark, feeds_dir))
-    write_tables(tables, warehouse_dir)
+    replace_tables(spark, tables, warehouse_dir)
     return stored_row_counts(spark, warehouse_dir)
 
 
@@ -151,7 +171,7 @@ def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:
 
 def create_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Replace the five tables with empty ones of the declared schemas; returns their row counts (all 0)."""
-    write_tables(empty_tables(spark), warehouse_dir)
+    replace_tables(spark, empty_tables(spark), warehouse_dir)
     return stored_row_counts(spark, warehouse_dir)
 
 

@@ -23,6 +23,8 @@ JOBS = {
     "weather_correlation_by_airport": reports.weather_correlation_by_airport,
     "disruption_rates_long": reports.disruption_rates_long, "airline_ranking": reports.airline_ranking,
     "delay_causes_by_airline": reports.delay_causes_by_airline,
+    "delay_percentiles": reports.delay_percentiles, "delay_propagation": reports.delay_propagation,
+    "unlisted_cancellations": reports.unlisted_cancellations, "stage_audit": staging.stage_audit,
     "all_airport_anomalies": anomalies.all_airport_anomalies, "detect_anomalies": anomalies.detect_anomalies,
     "check_type_bounds": quality.check_type_bounds, "check_all_null_columns": quality.check_all_null_columns,
 }
@@ -39,3 +41,9 @@ def test_plan_shape(spark, small_dir, name):
     unpartitioned = re.findall(r"Window \[[^\n]*?\], \[\], \[", plan)
     if name not in SMALL_WINDOW_JOBS:
         assert not unpartitioned, f"{name} has an unpartitioned window"
+
+
+@pytest.mark.parametrize("job, most", [(staging.stage_audit, 1), (reports.delay_percentiles, 1), (reports.delay_propagation, 1)])
+def test_the_flight_feed_is_read_seldom(spark, small_dir, job, most):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= len(re.findall(r"Relation \[FlightDate[^\]]*received_at", plan)) <= most

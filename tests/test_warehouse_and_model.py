@@ -54,10 +54,10 @@ def test_checks_pass_on_clean_build(spark, small_dir):
 def test_reload_is_idempotent(spark, small_dir):
     target = tempfile.mkdtemp(prefix="warehouse-")
     first = {r["table_name"]: r["row_count"] for r in warehouse.load_warehouse(spark, small_dir, target).collect()}
-    fact1 = spark.read.parquet(os.path.join(target, "fact_flights")).collect()
+    fact1 = warehouse.read_stored(spark, target, "fact_flights").collect()
     second = {r["table_name"]: r["row_count"] for r in warehouse.warehouse_reload(spark, small_dir, target).collect()}
     assert first == second
-    fact2 = spark.read.parquet(os.path.join(target, "fact_flights")).collect()
+    fact2 = warehouse.read_stored(spark, target, "fact_flights").collect()
     assert sorted(map(tuple, fact1)) == sorted(map(tuple, fact2))
     assert first["fact_flights"] == staging.enrich_flights(spark, small_dir).count()
 
@@ -70,7 +70,7 @@ def test_load_refuses_on_violation(spark, small_dir, monkeypatch):
     target = tempfile.mkdtemp(prefix="warehouse-")
     with pytest.raises(warehouse.WarehouseCheckError):
         warehouse.load_warehouse(spark, small_dir, target)
-    assert not os.path.exists(os.path.join(target, "fact_flights"))
+    assert not os.listdir(target)
 
 
 def test_missing_model_is_an_error(spark):
