@@ -6,8 +6,8 @@ chunks, and each chunk reaches over the words of the next trigger.  The distinct
 chunks with their frequencies are the dictionary; all counting is done there.  A
 phrase belongs to the chunk in which it begins, so overlaps count once.
 
-Phrases grow word by word.  One that occurs often enough has only parts that do,
-so each length counts only phrases whose parts passed.  Counts are summed by hash
+One that occurs often enough has only parts that do, so phrases of three words and
+more are counted only if their parts passed.  Counts are summed by hash
 first; those that reach the limit are marked in a bitmap of fixed size, which can
 let a few rare phrases through but loses none.  The phrases that pass are then
 counted exactly, as text.
@@ -20,14 +20,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.batches import read_table, rows_by_size, text_or_empty
 from tarmac.llm.mphf import mix
-from tarmac.llm.word_spans import SPACE, WordSpans, byte_set, text_bytes
+from tarmac.llm.word_spans import WordSpans, text_bytes
 from tarmac.sources.workdir import run_dir
 
 MAX_WORDS = 4
@@ -35,9 +34,11 @@ MAX_WORDS = 4
 CHUNK_WORDS = 24
 #: Size of the bitmap of frequent phrases: 8 MB, whatever the corpus.
 FILTER_BITS = 1 << 26
-PIECE_ENDS = byte_set(b".,;:!?\n\v\f\r")
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
+#: Lower-case letters for capitals, a line break for what ends a phrase, a space for other gaps.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[65:91] += 32
+PLAIN[list(b".,;:!?\n\v\f\r")] = BREAK = 10
+PLAIN[9] = GAP = 32
 
 
 def _word_hashes(words: WordSpans) -> np.ndarray:
@@ -57,36 +58,34 @@ def _sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 def chunk_dictionary(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
     """Distinct chunks of all texts with their frequency ``times``, stored once.
 
-    ``chunk`` holds lower-cased words joined by spaces; phrases that begin in
-    its first ``own`` words are its own, and the words behind them belong to the next.
+    ``chunk`` holds lower-cased words, with a line break where no phrase reaches
+    across.  Phrases that begin in its first ``own`` words are its own, and the
+    words behind them belong to the next chunk.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for big in batches for part in rows_by_size(big, "text")):
             data, offsets = text_bytes(batch.column("text"))
-            data = LOWER[data]
-            words = WordSpans(data, offsets, SPACE | PIECE_ENDS)
+            data = PLAIN[data]
+            kept = np.ones(data.size, bool)
+            kept[1:] = (data[1:] != GAP) | (data[:-1] != GAP) & (data[:-1] != BREAK)
+            data, offsets = data[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+            words = WordSpans(data, offsets)
             n = words.codes.size
             if not n:
                 continue
-            piece = np.cumsum(PIECE_ENDS[data])[words.starts]
-            begins = np.ones(n + 1, bool)
-            begins[1:-1] = (piece[1:] != piece[:-1]) | (words.doc[1:] != words.doc[:-1])
-            piece_end = np.append(np.flatnonzero(begins)[1:], n)[np.cumsum(begins[:-1]) - 1]
-            hashes = _word_hashes(words)
+            begins = np.zeros(n + 1, bool)
+            begins[words.first] = True
             if n >= max_words:
-                triggers = np.flatnonzero(_sequence_hashes(hashes, max_words - 1) % np.uint64(CHUNK_WORDS) == 0)
-                begins[triggers[triggers + max_words - 1 <= piece_end[triggers]]] = True
+                triggers = np.flatnonzero(_sequence_hashes(_word_hashes(words), max_words - 1) % np.uint64(CHUNK_WORDS) == 0)
+                begins[triggers] = True
             start = np.flatnonzero(begins)
-            own = np.diff(start)
-            start = start[:-1]
-            size = np.minimum(start + own + max_words - 1, piece_end[start]) - start
-            ends = np.concatenate([[0], np.cumsum(size)])
-            at = np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)
-            chunks = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.words.take(pa.array(at))), " ")
+            own, start = np.diff(start), start[:-1]
+            last = np.minimum(start + own + max_words - 1, words.first[words.doc[start] + 1]) - 1
+            text, spans = data.tobytes(), zip(words.starts[start].tolist(), words.ends[last].tolist())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("lang").take(pa.array(words.doc[start])), pa.array(own, pa.int32()), chunks],
-                names=["lang", "own", "chunk"])
+                [batch.column("lang").take(pa.array(words.doc[start])), pa.array(own, pa.int32()),
+                 pa.array([text[s:e] for s, e in spans], pa.binary()).cast(pa.string())], names=["lang", "own", "chunk"])
 
     folder = run_dir(docs.sparkSession, "phrase-chunks")
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_or_empty().alias("text"))
@@ -99,19 +98,22 @@ class _Phrases:
     """The phrases of a batch of chunks, by the place of their first word."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.words = words = WordSpans.of(batch.column("chunk"))
+        data, offsets = text_bytes(batch.column("chunk"))
+        self.text, self.words = data, WordSpans(data, offsets)
+        doc, first = self.words.doc, self.words.first[:-1]
         langs = batch.column("lang").dictionary_encode()
-        self.lang, self.langs = langs.indices.to_numpy(zero_copy_only=False)[words.doc], langs.dictionary
+        self.lang, self.langs = langs.indices.to_numpy(zero_copy_only=False)[doc], langs.dictionary
         seeds = np.array([xxhash.xxh3_64_intdigest(x, 7) for x in langs.dictionary.to_pylist()], np.uint64)
-        self.hashes = _word_hashes(words) + seeds[self.lang]
-        self.times = batch.column("times").to_numpy()[words.doc]
-        self.end = words.first[1:][words.doc]
-        self.own = np.arange(words.doc.size) < (words.first[:-1] + batch.column("own").to_numpy())[words.doc]
+        self.hashes = _word_hashes(self.words) + seeds[self.lang]
+        self.times = batch.column("times").to_numpy()[doc]
+        #: Words with the same number may form a phrase.
+        self.piece = np.cumsum(data == BREAK)[self.words.starts] + doc
+        self.own = np.flatnonzero(np.arange(doc.size) < (first + batch.column("own").to_numpy())[doc])
 
     def of(self, n: int, frequent: np.ndarray | None, parts: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and hashes of own phrases of ``n`` words whose parts of ``parts`` words are all marked as frequent."""
-        at = np.flatnonzero(self.own[:self.own.size - n + 1]) if self.own.size >= n else np.zeros(0, np.int64)
-        at = at[at + n <= self.end[at]]
+        at = self.own[self.own + n <= self.piece.size]
+        at = at[self.piece[at] == self.piece[at + n - 1]]
         if frequent is not None and at.size:
             bit = _sequence_hashes(self.hashes, parts) % np.uint64(FILTER_BITS)
             marked = (frequent[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -120,26 +122,25 @@ class _Phrases:
         return at, _sequence_hashes(self.hashes, n)[at] if at.size else np.zeros(0, np.uint64)
 
 
-def _frequent_phrases(chunks: DataFrame, n: int, min_count: int, parts: np.ndarray | None) -> np.ndarray:
-    """Bitmap of the hashes of phrases of ``n`` words that occur ``min_count`` times; ``parts`` marks those one word shorter."""
-    shorter = parts is not None and chunks.sparkSession.sparkContext.broadcast(parts)
+def _mark_frequent(chunks: DataFrame, sizes: tuple[int, ...], min_count: int, bitmap: np.ndarray) -> None:
+    """Mark phrases of these numbers of words that occur ``min_count`` times; those of three words or more need marked parts."""
+    marked = chunks.sparkSession.sparkContext.broadcast(bitmap)
 
     def hash_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             phrases = _Phrases(batch)
-            at, hashes = phrases.of(n, shorter.value if shorter else None, n - 1)
-            group, distinct = pd.factorize(hashes.view(np.int64))
-            times = np.bincount(group, phrases.times[at], distinct.size).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(times)], names=["h", "times"])
+            for n in sizes:
+                at, hashes = phrases.of(n, marked.value if n > 2 else None, n - 1)
+                group, distinct = pd.factorize(hashes.view(np.int64))
+                times = np.bincount(group, phrases.times[at], distinct.size).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(times)], names=["h", "times"])
 
     bit = F.pmod("h", F.lit(FILTER_BITS)) + 1
     marks = (chunks.mapInArrow(hash_phrases, "h long, times long").groupBy("h").agg(F.sum("times").alias("times"))
              .where(F.col("times") >= min_count).select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
-    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
     for part, bits in marks.collect():  # the bitmap's size bounds what comes here
-        bitmap[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return bitmap
+        bitmap[(part - 1) * len(bits):part * len(bits)] |= np.frombuffer(bits, np.uint8)
 
 
 def phrase_counts(chunks: DataFrame, min_count: int, max_words: int = MAX_WORDS) -> DataFrame:
@@ -147,17 +148,17 @@ def phrase_counts(chunks: DataFrame, min_count: int, max_words: int = MAX_WORDS)
 
     Columns ``lang, words`` (their number), ``phrase, times``.
     """
-    bitmaps = []
-    for n in range(1, max_words + 1):
-        bitmaps.append(_frequent_phrases(chunks, n, min_count, bitmaps[-1] if bitmaps else None))
-    frequent = chunks.sparkSession.sparkContext.broadcast(bitmaps)
+    bitmap = np.zeros(FILTER_BITS // 8, np.uint8)
+    for sizes in ((1, 2), *((n,) for n in range(3, max_words + 1))):
+        _mark_frequent(chunks, sizes, min_count, bitmap)
+    frequent = chunks.sparkSession.sparkContext.broadcast(bitmap)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             phrases = _Phrases(batch)
-            words, text = phrases.words, text_bytes(batch.column("chunk"))[0].tobytes()
+            words, text = phrases.words, phrases.text.tobytes()
             for n in range(1, max_words + 1):
-                at, _ = phrases.of(n, frequent.value[n - 1], n)
+                at, _ = phrases.of(n, frequent.value, n)
                 # Numbered word by word, so that equal numbers mean equal phrases.
                 group = phrases.lang[at].astype(np.int64)
                 for k in range(n):
