@@ -1,8 +1,8 @@
 """Removal of lines that nearly repeat, by MinHash.
 
-Each line is the set of its character shingles.  One hash per shingle, sorted
-into bins, gives a signature; lines that agree in all bins of a band become
-candidates.  Candidates are verified by their exact Jaccard similarity, links
+Each line is the set of its character shingles.  The smallest value of each of
+many hash functions over all its shingles gives a signature; lines that agree in
+a whole band of them become candidates.  Candidates are verified by their exact Jaccard similarity, links
 are joined by distributed union-find, and one line per component stays.  Lines
 shorter than a shingle are linked as exact copies only, by the hash of the
 whole line.  Blank lines always stay.
@@ -28,12 +28,13 @@ from tarmac.llm.mphf import mix
 from tarmac.llm.word_hashes import BYTE_VALUES, SPACE, Powers
 from tarmac.sources.workdir import materialize, run_dir
 
-#: Bytes in a shingle, bands of a signature and bins in a band: at a similarity of 0.8, 99.7 % of pairs meet.
-SHINGLE, BANDS, BINS = 8, 8, 3
+#: Bytes in a shingle, bands of a signature and minima in a band: at a similarity of 0.8, 98.5 % of pairs meet.
+SHINGLE, BANDS, MINIMA = 8, 8, 4
 #: Id and text together tell rows apart; rows equal in both are copies of one another.
 ROW = ("id", "text_key")
 _POWERS = Powers(0xC2B2AE3D27D4EB4F)
-NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: Odd factors that make one hash function each out of a shingle's hash.
+FACTORS = mix(np.arange(BANDS * MINIMA), 13) | np.uint64(1)
 
 
 def line_signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,19 +50,13 @@ def line_signatures(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tup
     banded &= end - start >= SHINGLE
     start, end = start[banded], end[banded]
     count = end - start - SHINGLE + 1
-    line = np.repeat(np.arange(start.size), count)
-    at = np.arange(line.size) - np.repeat(np.cumsum(count) - count - start, count)
+    first = np.cumsum(count) - count
+    at = np.arange(count.sum()) - np.repeat(first - start, count)
     shingle = mix((sums[at + SHINGLE] - sums[at]) * inverse[at], 12)
-    bins = BANDS * BINS
-    lowest = np.full(start.size * bins, NONE)
-    np.minimum.at(lowest, line * bins + (shingle % np.uint64(bins)).astype(np.int64), shingle)
-    lowest = lowest.reshape(-1, bins)
-    # A bin that no shingle fell into borrows from the next full one.
-    while (empty := lowest == NONE).any():
-        lowest = np.where(empty, np.roll(lowest, -1, axis=1), lowest)
     bands = np.zeros((start.size, BANDS), np.uint64)
-    for i in range(BINS):
-        bands = mix(bands.ravel() ^ lowest[:, i::BINS].ravel(), 20 + i).reshape(bands.shape)
+    for i, factor in enumerate(FACTORS if start.size else ()):
+        band = i % BANDS
+        bands[:, band] = mix(bands[:, band] ^ np.minimum.reduceat(shingle * factor, first), 20)
     return whole, banded, bands ^ mix(np.arange(BANDS), 30)
 
 
