@@ -148,6 +148,12 @@ def score_documents(docs: DataFrame, model: RuleModel, threshold: float = 0.3) -
     return scored.select("_row.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def keep_accepted(docs: DataFrame, model: RuleModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose text scores ``threshold`` or more, with all their columns, whatever their names."""
+    packed = docs.select(F.struct(*docs.columns).alias("_row"), F.col("text"))
+    return statistics(packed).select("_row", model.score().alias("_score")).where(F.col("_score") >= threshold).select("_row.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the label table."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

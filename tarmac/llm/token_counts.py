@@ -28,7 +28,7 @@ PARTS = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 LEAF_PARTS = 64
 
 #: Personal data by kind: mail address, network address, and long numbers such as phone, account and card numbers.
-PERSONAL = re.compile(r"(?P<MAIL>[\w.+-]+@[\w-]+\.[\w.-]*\w)|(?P<ADDRESS>\b\d{1,3}(?:\.\d{1,3}){3}\b)"
+PERSONAL = re.compile(r"(?P<MAIL>(?<![\w.+-])[\w.+-]+@[\w-]+\.[\w.-]*\w)|(?P<ADDRESS>\b\d{1,3}(?:\.\d{1,3}){3}\b)"
                       r"|(?P<NUMBER>\+?\(?\d(?:[ ()-]{0,2}\d){8,18})")
 
 Edit = tuple[int, int, str]
@@ -126,21 +126,46 @@ class TokenTree:
                 node //= 2
 
     def edit(self, text: str, change: Edit, counter: TokenCounter) -> tuple[str, int]:
-        """Apply one edit to the text and the tree; returns the new text and how many characters were encoded."""
-        start, end, new = change
+        """Apply one edit; see :meth:`edit_all`."""
+        return self.edit_all(text, [change], counter)
+
+    def edit_all(self, text: str, changes: list[Edit], counter: TokenCounter) -> tuple[str, int]:
+        """Apply ordered edits that don't overlap to the text and the tree.
+
+        Returns the new text and how many characters were encoded.  Edits that
+        touch the same leaves are applied together, and the text is put
+        together once.
+        """
         size = self.sums[0][1]
         if not size:
-            self.__dict__.update(TokenTree.of(new, counter).__dict__)
-            return new, len(new)
-        # Cuts depend on the two characters beside them, so one more on either side settles where the region ends.
-        first, region_start = self._leaf_at(max(0, start - 1))
-        last, last_start = self._leaf_at(min(size - 1, end))
-        region_end = last_start + self.sums[0][self.width + last]
-        region = text[region_start:start] + new + text[end:region_end]
-        self._set(first, len(region), sum(counter.counts(PARTS.findall(region))))
-        for leaf in range(first + 1, last + 1):
-            self._set(leaf, 0, 0)
-        return text[:region_start] + region + text[region_end:], len(region)
+            text = "".join(new for _, _, new in changes)
+            self.__dict__.update(TokenTree.of(text, counter).__dict__)
+            return text, len(text)
+        regions: list[list] = []  # first and last leaf, first and last character, edits
+        for change in changes:
+            # Cuts depend on the two characters beside them, so one more on either side settles where the region ends.
+            first, begin = self._leaf_at(max(0, change[0] - 1))
+            last, last_begin = self._leaf_at(min(size - 1, change[1]))
+            end = last_begin + self.sums[0][self.width + last]
+            if regions and first <= regions[-1][1]:
+                regions[-1][1], regions[-1][3] = last, end
+                regions[-1][4].append(change)
+            else:
+                regions.append([first, last, begin, end, [change]])
+        out, done, encoded = [], 0, 0
+        for first, last, begin, end, inside in regions:
+            out.append(text[done:begin])
+            parts, at = [], begin
+            for start, stop, new in inside:
+                parts += [text[at:start], new]
+                at = stop
+            region = "".join([*parts, text[at:end]])
+            self._set(first, len(region), sum(counter.counts(PARTS.findall(region))))
+            for leaf in range(first + 1, last + 1):
+                self._set(leaf, 0, 0)
+            out.append(region)
+            done, encoded = end, encoded + len(region)
+        return "".join([*out, text[done:]]), encoded
 
 
 def personal_data(text: str) -> list[Edit]:
@@ -165,10 +190,8 @@ def recount_after_edits(docs: DataFrame, tokenizer: str, edits_of=personal_data)
             rows = []
             for text in batch.column("text").to_pylist():
                 tree = TokenTree.of(text, counter)
-                before, encoded, edits = tree.tokens, 0, edits_of(text)
-                for change in reversed(edits):
-                    text, n = tree.edit(text, change, counter)
-                    encoded += n
+                before, edits = tree.tokens, edits_of(text)
+                _, encoded = tree.edit_all(text, edits, counter) if edits else (text, 0)
                 rows.append((before, len(edits), tree.tokens, encoded, tree.leaf_values(0), tree.leaf_values(1)))
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays(

@@ -10,6 +10,9 @@ and writes shards in ascending document order.  A shard is two files:
   slot; the slot stores a fingerprint of its key and the document's row; the
   row gives the position in the id file.
 
+The manifest lists each shard with its first and last key, so looking up a
+document opens one shard's index (:func:`read_document`).
+
 Tasks write under names of their own and return them, and only returned names
 enter the manifest, so a repeated or lost task leaves no wrong data behind.
 """
@@ -33,7 +36,7 @@ from tarmac.llm.mphf import PerfectHash, mix
 from tarmac.llm.word_cache import WordCache, tokenizer_file
 from tarmac.sources.workdir import materialize, run_dir
 
-MANIFEST = "task int, part int, file string, n_docs long, n_tokens long"
+MANIFEST = "task int, part int, file string, n_docs long, n_tokens long, first_key long, last_key long"
 #: A shard is closed once it holds so many ids or documents; both bound a task's memory.
 SHARD_IDS, SHARD_DOCS = 64 << 20, 1 << 20
 FINGERPRINT_SEED = 1001
@@ -57,7 +60,7 @@ class _ShardWriter:
         self.known.append(key is not None)
         self.ends.append(self.end)
 
-    def close(self) -> tuple[str, int, int]:
+    def close(self) -> tuple[str, int, int, int | None, int | None]:
         self.out.close()
         keys, known = np.array(self.keys, np.int64), np.array(self.known, bool)
         distinct, rows = np.unique(keys[known], return_index=True)
@@ -72,7 +75,8 @@ class _ShardWriter:
                  fingerprint=fingerprint, words=table.words, sizes=table.sizes)
         with self.system.open_output_stream(self.path + ".npz") as out:
             out.write(buffer.getvalue())
-        return self.file, len(self.keys), self.end
+        ends = (int(distinct[0]), int(distinct[-1])) if distinct.size else (None, None)
+        return self.file, len(self.keys), self.end, *ends
 
 
 class TokenShard:
@@ -136,12 +140,22 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             done.append((task, part, *shard.close()))
         if done:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*done), (pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int64()))],
-                names=["task", "part", "file", "n_docs", "n_tokens"])
+                [pa.array(c, t) for c, t in zip(zip(*done), (pa.int32(), pa.int32(), pa.string(), *[pa.int64()] * 4))],
+                names=["task", "part", "file", "n_docs", "n_tokens", "first_key", "last_key"])
 
     return materialize(ordered.mapInArrow(write, MANIFEST))
 
 
+def read_document(manifest: DataFrame, key: int) -> np.ndarray | None:
+    """Ids of the document with this key, or None.
+
+    Shards are in the order of their keys, so one holds the key; only where rows
+    that share it lie across an edge do two claim it, and the first counts.
+    """
+    shard = manifest.where(f"{int(key)} between first_key and last_key").orderBy("task", "part").first()
+    return TokenShard(shard["file"]).get(key) if shard else None
+
+
 def scan_token_files(manifest: DataFrame) -> DataFrame:
     """Read shards back: one row per document with its place in the whole sequence and a checksum.
 

@@ -77,9 +77,9 @@ class WordCache:
         text = word.decode()
         if self.lowers and "<|" not in text:
             stem = text.rstrip(MARKS)
-            if stem != text and stem[-1:].isalpha():
+            if stem != text and stem[-1:].lower()[-1:].isalpha():
                 return self._known(stem.encode()) + self._known(text[len(stem):].encode())
-            if text.isalpha() and (text.isascii() or text == text.lower() and is_normalized("NFC", text)):
+            if text.isalpha() and text == text.lower() and (text.isascii() or is_normalized("NFC", text)):
                 as_letters = text if text.isascii() else word.decode("latin-1").translate(self.letters)
                 return self._pack([piece.id for piece in self.core.tokenize(as_letters)])
         return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
