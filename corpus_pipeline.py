@@ -19,8 +19,8 @@ from tarmac.sources.workdir import run_dir
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules accept; the rules are learned from the label table."""
-    model = quality_rules.fit_rules(docs, read_table(spark, tables_dir, "labels"))
-    return quality_rules.score_documents(docs, model).where("predicted = 1").select(docs.columns)
+    model = quality_rules.fit_rules(docs.select("doc_id", "text"), read_table(spark, tables_dir, "labels"))
+    return quality_rules.keep_accepted(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
