@@ -6,7 +6,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tarmac.plans import anomalies, increments, modeling, staging, warehouse
+from tarmac.plans import anomalies, increments, modeling, quality, staging, warehouse
 
 
 def arguments() -> argparse.ArgumentParser:
@@ -19,6 +19,7 @@ def arguments() -> argparse.ArgumentParser:
         found.add_argument("feeds_dir")
         return found
 
+    job("contents", "count the rows and values that the feeds hold")
     job("stage", "write all staged tables and marts").add_argument("staged_dir")
     job("add", "load the batches that the warehouse lacks").add_argument("warehouse_dir")
     job("score", "score all flights with the saved model").add_argument("scores_dir")
@@ -42,6 +43,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "stage":
         for stage, counts in staging.run_staging(spark, args.feeds_dir, args.staged_dir).items():
             print(stage, *(f"{name}={value}" for name, value in counts.items()))
+    elif args.job == "contents":
+        quality.feed_contents(spark, args.feeds_dir).show(1000, truncate=False)
     elif args.job == "load":
         warehouse.load_warehouse(spark, args.feeds_dir, args.warehouse_dir).show(truncate=False)
     elif args.job == "add":

@@ -7,7 +7,7 @@ before the shuffle, never a whole group in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.sources.feeds import MissingColumnError
@@ -48,3 +48,24 @@ def cancellations_daily(flights: DataFrame) -> DataFrame:
                  F.count_if(F.coalesce(F.col("is_diverted"), F.lit(False))).alias("diverted_count"))
             .withColumn("cancelled_rate", ratio(F.col("cancelled_count"), F.col("total_flights")))
             .withColumn("diverted_rate", ratio(F.col("diverted_count"), F.col("total_flights"))))
+
+
+def delays_daily_history(flights: DataFrame, threshold: float = 15.0) -> DataFrame:
+    """Every past state of the daily delay mart, with the days from and to which it was current.
+
+    A flight counts from the UTC day of its ``received_at`` onwards (one
+    without it counts from the start, where ``valid_from`` is NULL).  Flights
+    are first added up per group and day received; the running totals then
+    have one row for each day on which a group changed.
+    """
+    group = ("FlightDate", "Dep_Airport", "Airline")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    received = flights.groupBy(*group, day.alias("valid_from")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("Dep_Delay").alias("known"), F.sum("Dep_Delay").alias("delay"),
+        F.count_if(F.col("Dep_Delay") >= threshold).alias("late"))
+    days = Window.partitionBy(*group).orderBy("valid_from")
+    total = {c: F.sum(c).over(days) for c in ("n", "known", "delay", "late")}
+    return received.select(
+        *group, "valid_from", F.date_sub(F.lead("valid_from").over(days), 1).alias("valid_to"), total["n"].alias("total_flights"),
+        F.try_divide(total["delay"], total["known"]).alias("avg_dep_delay_min"), total["late"].alias("delayed_15_count"),
+        ratio(total["late"], total["n"]).alias("delayed_15_rate"))

@@ -58,3 +58,24 @@ def delay_propagation(flights: DataFrame, late_minutes: float = 15.0) -> DataFra
     return followed.groupBy("Airline").agg(
         total("n", late).alias("after_late"), total("n_late", late).alias("late_after_late"),
         total("n", on_time).alias("after_on_time"), total("n_late", on_time).alias("late_after_on_time"))
+
+
+def airline_vs_peers(fact: DataFrame) -> DataFrame:
+    """Per airline: its delays beside those of other airlines that left the same airport on the same day in the same slot.
+
+    Every flight weighs the same, however many peers it has; flights without
+    peers are left out.  Flights are first counted per day, airport, slot and
+    airline, so a slot's window holds one row for each airline.
+    """
+    slot = ("flight_date_id", "dep_airport_id", "dep_time_label")
+    own = (fact.na.drop(subset=["dep_delay_min", "dep_time_label", "airline_id"]).groupBy(*slot, "airline_id")
+           .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_delayed_15").alias("late"),
+                F.sum(F.col("dep_delay_min").cast("double")).alias("delay")))
+    everyone = Window.partitionBy(*slot)
+    peers = own.withColumns({f"peer_{c}": F.sum(c).over(everyone) - F.col(c) for c in ("n", "late", "delay")}).where("peer_n > 0")
+    flights = F.sum("n")
+    return peers.groupBy("airline_id").agg(
+        flights.alias("num_flights"), F.sum("late").alias("delayed_15"),
+        F.sum(F.col("n") * F.col("peer_late") / F.col("peer_n")).alias("expected_delayed_15"),
+        (F.sum("delay") / flights).alias("avg_dep_delay"),
+        (F.sum(F.col("n") * F.col("peer_delay") / F.col("peer_n")) / flights).alias("avg_peer_delay"))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.functions import nan_to_null, null_if_token
+
 CODE_PATTERN = r"^[A-Z]{3}$"
 
 
@@ -106,3 +108,51 @@ def orphan_references(child: DataFrame, child_name: str, child_col: str, parent:
 def presence_table(spark: SparkSession, rows: Iterable[tuple[str, str, bool]]) -> DataFrame:
     """(table_name, column_name, present) from schema inspection results."""
     return spark.createDataFrame(list(rows), "table_name string, column_name string, present boolean")
+
+
+def _comparable(df: DataFrame, name: str) -> Column:
+    """A column's value as text that is equal for equal values; NULL where it is missing."""
+    dtype, c = df.schema[name].dataType, F.col(name)
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("string")
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return (nan_to_null(c) + 0.0).cast("string")  # -0.0 equals 0.0
+    return null_if_token(c.cast("string"))
+
+
+def column_contents(df: DataFrame, table: str) -> DataFrame:
+    """Per column: ``num_rows``, ``num_filled`` and ``num_distinct`` of its values that are not missing.
+
+    Missing are NULL, NaN, empty text and null markers.  Rows are counted per
+    column and value first, so a frequent value is one small row per task.
+    """
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _comparable(df, c).alias("value")) for c in df.columns])))
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # An empty table still has its columns.
+    names = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"),
+        F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"))
+    return counts.union(names).groupBy(F.lit(table).alias("table_name"), "column_name").agg(
+        F.sum("n").alias("num_rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("num_filled"),
+        F.count("value").alias("num_distinct"))
+
+
+REPORT_KEYS = ("FlightDate", "Tail_Number", "Dep_Airport", "DepTime")
+
+
+def repeated_reports(flights: DataFrame) -> DataFrame:
+    """Departures that are reported more than once, with the names of the columns in which their reports differ.
+
+    ``flights`` are cleaned flights without exact repeats.  An aircraft leaves
+    an airport at most once in a minute, so rows with equal
+    :data:`REPORT_KEYS` are reports of one departure; rows without a tail
+    number or time can't be told apart and are left out.  NULL differs from
+    every value.
+    """
+    others = sorted(set(flights.columns) - set(REPORT_KEYS))
+    n = F.count(F.lit(1))
+    differs = [((F.count(c) > 0) & (F.count(c) < n)) | F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in others]
+    reports = flights.na.drop(subset=list(REPORT_KEYS)).groupBy(*REPORT_KEYS).agg(
+        n.alias("num_reports"), F.array_compact(F.array(*[F.when(d, F.lit(c)) for c, d in zip(others, differs)])).alias("differing"))
+    return reports.where("num_reports > 1")

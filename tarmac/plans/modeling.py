@@ -32,7 +32,7 @@ MODEL_FEEDS = ("flight_feed", "cancel_feed", "weather_feed", "airport_feed")
 def feeds_key(spark: SparkSession, feeds_dir: str) -> str:
     """The feeds folder plus a fingerprint of its model inputs: a changed feed gives a new key."""
     base = feeds_dir if "://" in feeds_dir else os.path.abspath(feeds_dir)
-    paths = [feed_path(feeds_dir, n)[0] for n in MODEL_FEEDS]
+    paths = [feed_path(spark, feeds_dir, n)[0] for n in MODEL_FEEDS]
     return f"{base}@{path_fingerprint(spark, paths)}"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tarmac.operators import quality as Q
 from tarmac.operators import staging, warehouse
 from tarmac.operators.columns import AIRPORT_ALIASES, WEATHER_ALIASES
 from tarmac.plans.pipeline import FlightWarehouse
+from tarmac.sources.feeds import read_feed
 from tarmac.sources.workdir import materialize
 
 STAGED_FLIGHT_REQUIRED = ("FlightDate", "Dep_Airport", "Arr_Airport", "Airline", "Dep_Delay", "Arr_Delay",
@@ -202,3 +205,20 @@ def warehouse_violations(tables: dict[str, DataFrame]) -> DataFrame:
     nulls = not_null_rules(tables).select(F.lit("not_null").alias("check"), "table_name", "column_name",
                                           "violations")
     return uniq.unionByName(refs).unionByName(nulls)
+
+
+RAW_FEEDS = ("flight_feed", "cancel_feed", "weather_feed", "airport_feed")
+
+
+def feed_contents(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rows, filled values and distinct values of every column of the four raw feeds, to check a delivery.
+
+    Fails before reading anything if a feed is missing.
+    """
+    feeds = {name: read_feed(spark, feeds_dir, name) for name in RAW_FEEDS}
+    return reduce(DataFrame.union, [Q.column_contents(df, name) for name, df in feeds.items()])
+
+
+def repeated_reports(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Departures that the flight feed reports more than once with different values."""
+    return Q.repeated_reports(staging.drop_repeats(FlightWarehouse(spark, feeds_dir).complete_flights))

@@ -638,3 +638,62 @@ SELECT feed_line, FlightDate, Airline, Dep_Airport, Tail_Number, {_flag('Cancell
 FROM kept k WHERE NOT EXISTS (
   SELECT 1 FROM ({_STAGED_FLIGHTS}) s WHERE s.FlightDate = k.FlightDate AND s.Airline = k.Airline
     AND s.Dep_Airport = k.Dep_Airport AND s.Tail_Number = k.Tail_Number)"""
+
+_REPORT_COLUMNS = sorted(("Airline", "Dep_CityName", "DepTime_label", "Arr_Airport", "Arr_CityName", "Flight_Duration", "received_at", *_DELAYS))
+
+REPEATED_REPORTS_SQL = f"""
+WITH reports AS (SELECT DISTINCT * FROM ({_PARSED_FLIGHTS}) p
+                 WHERE FlightDate IS NOT NULL AND Dep_Airport IS NOT NULL AND Airline IS NOT NULL)
+SELECT FlightDate, Tail_Number, Dep_Airport, DepTime, count(*) AS num_reports,
+       list_filter([{", ".join(f"CASE WHEN count(DISTINCT [{c}]) > 1 THEN '{c}' END" for c in _REPORT_COLUMNS)}],
+                   lambda x: x IS NOT NULL) AS differing
+FROM reports WHERE Tail_Number IS NOT NULL AND DepTime IS NOT NULL
+GROUP BY FlightDate, Tail_Number, Dep_Airport, DepTime HAVING count(*) > 1"""
+
+AIRLINE_VS_PEERS_SQL = f"""
+WITH flights AS (
+  SELECT row_number() OVER () AS id, FlightDate, Dep_Airport, DepTime_label, Airline, {_round('Dep_Delay', 2)} AS delay,
+         CAST(Dep_Delay >= 15 AS INTEGER) AS late
+  FROM ({_STAGED_FLIGHTS}) s WHERE Dep_Delay IS NOT NULL AND DepTime_label IS NOT NULL),
+compared AS (
+  SELECT f.id, f.Airline, f.delay, f.late, avg(p.late) AS peer_late, avg(p.delay) AS peer_delay
+  FROM flights f JOIN flights p ON p.FlightDate = f.FlightDate AND p.Dep_Airport = f.Dep_Airport
+   AND p.DepTime_label = f.DepTime_label AND p.Airline <> f.Airline
+  GROUP BY f.id, f.Airline, f.delay, f.late)
+SELECT Airline AS airline_id, count(*) AS num_flights, CAST(sum(late) AS BIGINT) AS delayed_15,
+       sum(peer_late) AS expected_delayed_15, avg(delay) AS avg_dep_delay, avg(peer_delay) AS avg_peer_delay
+FROM compared GROUP BY Airline"""
+
+DELAYS_DAILY_HISTORY_SQL = f"""
+WITH flights AS (SELECT *, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS received FROM ({_STAGED_FLIGHTS}) s),
+states AS (SELECT DISTINCT FlightDate, Dep_Airport, Airline, received AS valid_from FROM flights)
+SELECT s.FlightDate, s.Dep_Airport, s.Airline, s.valid_from,
+       CAST(lead(s.valid_from) OVER (PARTITION BY s.FlightDate, s.Dep_Airport, s.Airline ORDER BY s.valid_from) - INTERVAL 1 DAY AS DATE) AS valid_to,
+       count(*) AS total_flights, avg(Dep_Delay) AS avg_dep_delay_min,
+       CAST(count_if(coalesce(Dep_Delay >= 15, false)) AS BIGINT) AS delayed_15_count,
+       count_if(coalesce(Dep_Delay >= 15, false)) / count(*) AS delayed_15_rate
+FROM states s JOIN flights f ON f.FlightDate = s.FlightDate AND f.Dep_Airport = s.Dep_Airport AND f.Airline = s.Airline
+ AND f.received <= s.valid_from
+GROUP BY s.FlightDate, s.Dep_Airport, s.Airline, s.valid_from"""
+
+
+def _nearest(measure: str) -> str:
+    """Per airport and day: the measure's value and the airport it comes from; an airport's own value is nearest."""
+    away = ("round(12742 * asin(least(1, sqrt(sin(radians(b.latitude - a.latitude) / 2) ** 2 + cos(radians(a.latitude)) "
+            "* cos(radians(b.latitude)) * sin(radians(b.longitude - a.longitude) / 2) ** 2))), 6)")
+    placed = "{0}.latitude BETWEEN -90 AND 90 AND {0}.longitude BETWEEN -180 AND 180"
+    return f"""{measure} AS (
+  SELECT a.airport_id, w.date, w.{measure}, w.airport_id AS {measure}_from
+  FROM airports a JOIN airports b ON a.airport_id = b.airport_id OR ({placed.format("a")} AND {placed.format("b")})
+  JOIN weather w ON w.airport_id = b.airport_id AND w.{measure} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY a.airport_id, w.date
+    ORDER BY a.airport_id <> b.airport_id, CASE WHEN a.airport_id <> b.airport_id THEN {away} END, b.airport_id) = 1)"""
+
+
+FILL_WEATHER_GAPS_SQL = f"""
+WITH airports AS ({_STAGED_AIRPORTS}), weather AS ({_STAGED_WEATHER}), {", ".join(map(_nearest, ("tavg", "prcp", "wspd")))}
+SELECT a.airport_id, d.full_date AS date, tavg, prcp, wspd, tavg_from, prcp_from, wspd_from
+FROM airports a CROSS JOIN ({_DIM_DATE}) d
+LEFT JOIN tavg t ON t.airport_id = a.airport_id AND t.date = d.full_date
+LEFT JOIN prcp p ON p.airport_id = a.airport_id AND p.date = d.full_date
+LEFT JOIN wspd w ON w.airport_id = a.airport_id AND w.date = d.full_date"""

@@ -133,3 +133,15 @@ def unlisted_cancellations(spark: SparkSession, feeds_dir: str) -> DataFrame:
     flights = p.complete_flights.select(*staging.CANCEL_KEYS).distinct()
     return reported.join(flights, list(staging.CANCEL_KEYS), "left_anti").select(
         "feed_line", "FlightDate", "Airline", "Dep_Airport", "Tail_Number", "is_cancelled", "is_diverted")
+
+
+def airline_vs_peers(spark: SparkSession, feeds_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each airline's delays beside those of the airlines it shared an airport, day and time slot with."""
+    if warehouse_dir:
+        return punctuality.airline_vs_peers(warehouse_source(spark, feeds_dir, warehouse_dir).fact_flights)
+    # The staged flights hold all that is needed, so nothing is joined to them.
+    flights = FlightWarehouse(spark, feeds_dir).flights.transform(staging.add_delay_flag)
+    return punctuality.airline_vs_peers(flights.select(
+        F.col("FlightDate").alias("flight_date_id"), F.col("Dep_Airport").alias("dep_airport_id"),
+        F.col("Airline").alias("airline_id"), F.col("DepTime_label").alias("dep_time_label"),
+        round_half_away("Dep_Delay", 2).cast("decimal(6,2)").alias("dep_delay_min"), "is_delayed_15"))

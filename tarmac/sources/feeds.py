@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.functions.text import null_if_token
+
 
 class MissingColumnError(KeyError):
     """A feed or table lacks a column its consumers require."""
@@ -68,26 +70,30 @@ FEED_SCHEMAS = {
 }
 
 
-def feed_path(feeds_dir: str, name: str) -> tuple[str, str]:
+def feed_path(spark: SparkSession, feeds_dir: str, name: str) -> tuple[str, str]:
     """Locate feed ``name`` in ``feeds_dir``; returns ``(path, format)``.
 
+    ``feeds_dir`` may lie on any file system that the session can reach.
     Parquet is preferred; a CSV file or folder with a header row is accepted.
     A missing feed is an error.
     """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     for fmt in ("parquet", "csv"):
         path = os.path.join(feeds_dir, f"{name}.{fmt}")
-        if os.path.exists(path):
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        if place.getFileSystem(conf).exists(place):
             return path, fmt
-    if "://" in feeds_dir:  # remote file systems: trust the Parquet naming convention
-        return os.path.join(feeds_dir, f"{name}.parquet"), "parquet"
     raise FileNotFoundError(f"feed {name!r} not found in {feeds_dir}")
 
 
 def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a file as stored: Parquet with its own schema, CSV with a header and all columns as text."""
+    """Read a file as stored: Parquet with its own schema, CSV with a header and all columns as text.
+
+    Quoted CSV text may hold line breaks, so one task reads a file from its
+    start: deliver a large feed as a folder of many files.
+    """
     if fmt == "csv":
-        return (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", False).csv(path))
+        return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     return spark.read.parquet(path)
 
 
@@ -96,7 +102,8 @@ def conform(df: DataFrame, schema: T.StructType, required: Iterable[str] = (), s
 
     Required columns must exist (else :class:`MissingColumnError`).  Present
     columns are cast to the declared type (text stays text, so parsing rules
-    stay explicit); absent optional ones become typed NULLs.
+    stay explicit); in text read as another type, null markers are NULL.
+    Absent optional columns become typed NULLs.
     """
     present = set(df.columns)
     missing = [c for c in required if c not in present]
@@ -107,6 +114,8 @@ def conform(df: DataFrame, schema: T.StructType, required: Iterable[str] = (), s
         if field.name in present:
             src = df.schema[field.name].dataType
             c = F.col(field.name)
+            if src != field.dataType and isinstance(src, T.StringType):
+                c = null_if_token(c)
             cols.append((c if src == field.dataType else c.cast(field.dataType)).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
@@ -139,7 +148,7 @@ def read_feed(spark: SparkSession, feeds_dir: str, name: str, required: Iterable
     where a stage maps columns through alias lists); otherwise the result is
     conformed to the declared schema.
     """
-    path, fmt = feed_path(feeds_dir, name)
+    path, fmt = feed_path(spark, feeds_dir, name)
     raw = read_raw(spark, path, fmt)
     if keep_source_columns:
         missing = [c for c in required if c not in raw.columns]

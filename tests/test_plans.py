@@ -24,6 +24,8 @@ JOBS = {
     "disruption_rates_long": reports.disruption_rates_long, "airline_ranking": reports.airline_ranking,
     "delay_causes_by_airline": reports.delay_causes_by_airline,
     "delay_percentiles": reports.delay_percentiles, "delay_propagation": reports.delay_propagation,
+    "repeated_reports": quality.repeated_reports, "airline_vs_peers": reports.airline_vs_peers,
+    "delays_daily_history": staging.delays_daily_history,
     "unlisted_cancellations": reports.unlisted_cancellations, "stage_audit": staging.stage_audit,
     "all_airport_anomalies": anomalies.all_airport_anomalies, "detect_anomalies": anomalies.detect_anomalies,
     "check_type_bounds": quality.check_type_bounds, "check_all_null_columns": quality.check_all_null_columns,
@@ -43,7 +45,8 @@ def test_plan_shape(spark, small_dir, name):
         assert not unpartitioned, f"{name} has an unpartitioned window"
 
 
-@pytest.mark.parametrize("job, most", [(staging.stage_audit, 1), (reports.delay_percentiles, 1), (reports.delay_propagation, 1)])
+@pytest.mark.parametrize("job, most", [(staging.stage_audit, 1), (reports.delay_percentiles, 1), (reports.delay_propagation, 1),
+                                       (reports.airline_vs_peers, 1), (staging.delays_daily_history, 1), (quality.repeated_reports, 1)])
 def test_the_flight_feed_is_read_seldom(spark, small_dir, job, most):
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= len(re.findall(r"Relation \[FlightDate[^\]]*received_at", plan)) <= most
