@@ -31,11 +31,12 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", c
     separate documents, and if such rows tie for the place one of them stays.
     The columns in ``carry`` are returned as well, to find such rows again.
     """
+    # Numbered before the texts are cut: numbers given beside the cut would count chunks, not documents.
     bare = docs.select(
-        F.col(key).alias("doc_id"), F.length(text_or_empty(text)).alias("n_points"),
+        F.monotonically_increasing_id().alias("row"), F.col(key).alias("doc_id"), F.length(text_or_empty(text)).alias("n_points"),
         F.regexp_replace(text_or_empty(text), f"[{SPACES}]+", "").alias("bare"), *carry)
     cut = bare.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "n_points", F.sha2("bare", 256).alias("text_sha256"), *carry,
+        "row", "doc_id", "n_points", F.sha2("bare", 256).alias("text_sha256"), *carry,
         F.posexplode_outer(F.regexp_extract_all("bare", F.lit(CHUNKS), F.lit(0))).alias("pos", "chunk"))
     chunk = F.coalesce("chunk", F.lit(""))
     # Written once: the row numbers above must not change between the reads below.

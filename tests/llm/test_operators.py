@@ -91,6 +91,15 @@ def test_exact_duplicates(docs, rows, none):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def test_exact_duplicates_tell_long_texts_apart_by_every_part(spark):
+    # Made up for the test: long texts that share their beginning, their end or all of it.
+    start, middle, end = ("badego" * 200, "mikuve" * 900, "wapoki" * 250)
+    texts = {1: start + "x", 2: start + "y", 3: start + middle + end, 4: start + end, 5: f"{start} {middle}\n{end}", 6: start}
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"]) for r in got} == {
+        1: (1, 1), 2: (2, 1), 3: (5, 2), 4: (4, 1), 5: (5, 2), 6: (6, 1)}
+
+
 def test_exact_duplicates_of_repeated_rows_keep_one(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "ab"), (2, "c")], "doc_id long, text string")
     got = exact_dedup.exact_duplicates(docs).collect()
