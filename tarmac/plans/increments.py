@@ -79,6 +79,7 @@ def load_batch(spark: SparkSession, feeds_dir: str, warehouse_dir: str, start: d
     p = FlightWarehouse(spark, feeds_dir)
     p.flight_feed = spread_small_scan(feed)
     p.flights = materialize(p.flights)  # read by each new table and check
+    p.complete_flights = p.flights
     days = materialize(_new_days(old["dim_date"], p.flights))
     last = {key: old[table].agg(F.coalesce(F.max(key), F.lit(0))).first()[0]
             for table, key in (("dim_weather", "weather_id"), ("fact_flights", "flight_id"))}

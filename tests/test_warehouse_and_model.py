@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import model as M
 from tarmac.plans import modeling, quality, staging, warehouse
+from tarmac.plans.pipeline import FlightWarehouse
 
 
 def _rounded(df):
@@ -62,6 +63,11 @@ def test_reload_is_idempotent(spark, small_dir):
     assert first["fact_flights"] == staging.enrich_flights(spark, small_dir).count()
 
 
+def test_load_builds_all_tables_from_stored_rows(spark, small_dir):
+    tables = warehouse.build_checked_tables(FlightWarehouse(spark, small_dir))
+    assert not [f for table in tables.values() for f in table.inputFiles() if "_feed" in f]
+
+
 def test_load_refuses_on_violation(spark, small_dir, monkeypatch):
     from tarmac.plans import quality as Qp
     bad = lambda p: spark.createDataFrame([("fact_flights", "dep_delay_min", 1)],  # one fake violation
