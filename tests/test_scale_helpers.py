@@ -7,6 +7,8 @@ import os
 from tarmac.functions import round_half_away
 from tarmac.operators import model as M
 from tarmac.operators import numbering
+from tarmac.plans.pipeline import FlightWarehouse
+from tarmac.plans.quality import checked_tables
 from tarmac.sources.feeds import spread_small_scan
 from tarmac.sources.sinks import replace_table
 
@@ -23,6 +25,20 @@ def test_flight_ids_do_not_depend_on_file_layout(spark, small_dir):
     assert one.exceptAll(many).count() == 0 and one.count() == values.count()
 
 
+def test_unused_numbers_need_no_second_pass(spark):
+    numbered = numbering.number_rows(spark.range(50), "n", numbering.hash_bucket(["id"]), ["id"])
+    assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 51))
+    plan = numbered.select("id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+
+
+def test_fact_checks_clean_the_feeds_once(spark, small_dir):
+    p = FlightWarehouse(spark, small_dir)
+    tables = checked_tables(p)
+    assert p.fact_values.inputFiles()
+    assert not [f for t in (p.fact_values, tables["dim_date"], tables["dim_airline"]) for f in t.inputFiles() if "_feed" in f]
+
+
 def test_binned_roc_area_is_close_and_bounded(spark):
     scores = spark.range(1900).selectExpr(
         "0.2 + id / 1e6 as probability", "pmod(xxhash64(id), 1900) < id as is_delayed_15")
